@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def redact_api_key(text: Column) -> Column:
@@ -14,7 +15,7 @@ def redact_api_key(text: Column) -> Column:
     return F.regexp_replace(text, r"appid=[^& ]*", "appid=***")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def loose_name(names: pd.Series) -> pd.Series:
     """NFC-normalised, outer-white-space-trimmed, fully case-folded text.
 

@@ -137,7 +137,8 @@ def payload_columns(v: Column) -> dict[str, Column]:
 INT_COLUMNS = ["humidity", "pressure", "wind_direction", "visibility"]
 
 
-def _narrow_int(c: Column) -> Column:
+def narrowed_int(c: Column) -> Column:
+    """A wide whole number as int, NULL when outside the 32-bit range."""
     return F.when(c.between(INT32_MIN, INT32_MAX), c.cast("int"))
 
 
@@ -170,7 +171,7 @@ def flattened_wide(responses: DataFrame) -> DataFrame:
 
 
 def narrowed(wide: DataFrame) -> DataFrame:
-    return wide.withColumns({c: _narrow_int(F.col(c)) for c in INT_COLUMNS})
+    return wide.withColumns({c: narrowed_int(F.col(c)) for c in INT_COLUMNS})
 
 
 def flatten_payload(responses: DataFrame) -> DataFrame:
