@@ -53,11 +53,13 @@ def strict_field(v: Column, path: str, kind: str) -> Column:
     ``string`` accepts JSON strings only; ``boolean`` accepts true/false only.
     Quoted numbers and numbers with a fraction for integers do not fit.
     """
+    # Each check names the type once, so the lookup runs once per field even
+    # where Spark does not eliminate repeated subexpressions.
     k = json_kind(v, path)
     if kind == "bigint":
         ok = k == "BIGINT"
     elif kind == "double":
-        ok = (k == "BIGINT") | (k == "DOUBLE") | (k == "FLOAT") | k.startswith("DECIMAL")
+        ok = k.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
     elif kind == "string":
         ok = k == "STRING"
     elif kind == "boolean":

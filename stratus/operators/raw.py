@@ -42,7 +42,12 @@ def decode_raw(
     """
     parsed = raw.select(*keep, parse_object(F.col(data_col)).alias("_v"))
     flag = [F.col("_v").isNotNull().alias("_is_object")] if with_object_flag else []
-    return parsed.select(*keep, *decoded_fields(F.col("_v")), *flag)
+    fields = F.struct(*decoded_fields(F.col("_v")), *flag)
+    # The fields come out of a generator: Spark evaluates its input once per
+    # row and cannot push a filter on its outputs beneath it. A filter on a
+    # decoded field therefore runs on the decoded value instead of being
+    # rewritten into (and repeating) the parse of the text for each field.
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def raw_count(raw: DataFrame) -> DataFrame:
