@@ -32,8 +32,11 @@ def consecutive_ids(
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input and then shuffles it: two passes.
+    # Materialise the input once so an expensive upstream (JSON parsing) runs once.
+    source = df.checkpoint(eager=True)
     laid_out = (
-        df.repartitionByRange(n, *[F.col(c).asc() for c in order])
+        source.repartitionByRange(n, *[F.col(c).asc() for c in order])
         .sortWithinPartitions(*[F.col(c).asc() for c in order])
         .checkpoint(eager=True)
     )
