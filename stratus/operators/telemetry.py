@@ -156,18 +156,28 @@ def trace_lookup(obs: DataFrame, responses: DataFrame) -> DataFrame:
 def landing_duplicates(responses: DataFrame) -> DataFrame:
     """Request ids landed more than once, whether the copies agree, first and last landing.
 
-    Copies agree when the smallest and largest whole row (as a struct, nulls
-    comparing equal) are the same, which needs no list of copies per id.
+    Copies are found first with a cheap aggregate on the id alone (fixed-width
+    buffers, partially aggregated before the shuffle); only the rows of
+    repeated ids are then compared. They agree when the smallest and largest
+    whole row (as a struct, nulls comparing equal) are the same, which needs
+    no list of copies per id.
     """
+    repeated = (
+        responses.groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .filter(F.col("copies") >= 2)
+    )
     row = F.struct(*[F.col(c) for c in responses.columns])
-    grouped = responses.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-    return grouped.filter(F.col("copies") >= 2).select(
+    compared = (
+        responses.join(repeated.select("request_id"), "request_id", "left_semi")
+        .groupBy("request_id")
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    )
+    return repeated.join(compared, "request_id").select(
         "request_id",
         "copies",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),

@@ -61,20 +61,21 @@ def read_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sharded(observations: DataFrame, by: str = "month", shards: int = 8) -> DataFrame:
-    """Tag every observation with the slice a parallel extract would read it in.
+    """Tag every observation with the slice a parallel extract reads it in.
 
     ``by='month'`` slices by ``year*100 + month`` of ``created_at`` (0 when it is
-    null); ``by='id'`` slices into ``shards`` contiguous id ranges whose bounds
-    come from the table's min and max id. Every row lands in exactly one slice.
-    The rows are then redistributed by slice so that each task holds whole
-    slices, the layout a sharded extract or a per-slice write expects.
+    null); ``by='id'`` slices into ``shards`` contiguous id ranges of equal width
+    between the table's smallest and largest id. Every row lands in exactly one
+    slice. The rows are not moved: a month or id range holding a large share of
+    the table would otherwise become one oversized task. Per-slice work groups
+    or filters on ``shard``, and a JDBC source would turn the same bounds into
+    its partition predicates.
     """
     if by == "month":
         shard = F.coalesce(
             (F.year("created_at") * 100 + F.month("created_at")).cast("int"), F.lit(0)
         )
-        tagged = observations.withColumn("shard", shard)
-        return tagged.repartition("shard")
+        return observations.withColumn("shard", shard)
     if by == "id":
         if shards < 1:
             raise ValueError("shards must be positive")
@@ -86,5 +87,5 @@ def read_sharded(observations: DataFrame, by: str = "month", shards: int = 8) ->
         shard = F.least(
             ((F.col("id") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(shards - 1)
         )
-        return observations.withColumn("shard", shard).repartitionByRange(shards, "id")
+        return observations.withColumn("shard", shard)
     raise ValueError(f"unknown shard key {by!r}")

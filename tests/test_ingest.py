@@ -130,3 +130,15 @@ def test_merge_inserts_only_unstored_traces(spark):
     rows = [response(1, body()), response(2, body(), requested_at="2025-01-02 00:00:00")]
     fresh = loading.new_observations(responses(spark, rows), stored).collect()
     assert [(r.id, r.trace_id) for r in fresh] == [(7, f"{2:032x}")]
+
+
+def test_read_sharded_by_id_covers_every_row_once(spark):
+    from stratus.sources.tables import read_sharded
+    from tests.rows import observation, observations
+
+    obs = observations(spark, [observation(i * 37) for i in range(1, 200)])
+    tagged = read_sharded(obs, by="id", shards=5)
+    assert tagged.count() == 199 and tagged.select("id").distinct().count() == 199
+    assert sorted(r.shard for r in tagged.select("shard").distinct().collect()) == [0, 1, 2, 3, 4]
+    ranges = tagged.groupBy("shard").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("shard").collect()
+    assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
