@@ -21,10 +21,12 @@ from stratus.schemas import OBSERVATION_COLUMNS, RAW_FIELD_TYPES
 _DEFAULTS = {"bigint": 0, "double": 0.0, "string": "", "boolean": False}
 
 
-def decoded_fields(v: Column) -> list[Column]:
-    """The fifteen decoded columns of a parsed raw object ``v``."""
+def decoded_fields(v: Column, fields=None) -> list[Column]:
+    """Decoded columns of a parsed raw object ``v`` (all fifteen, or ``fields``)."""
     out = []
     for name, kind in RAW_FIELD_TYPES:
+        if fields is not None and name not in fields:
+            continue
         value = strict_field(v, f"$.{name}", kind)
         out.append(F.coalesce(value, F.lit(_DEFAULTS[kind]).cast(kind)).alias(name))
     return out
@@ -35,19 +37,22 @@ def decode_raw(
     data_col: str = "_data",
     keep: tuple = ("_raw_id",),
     with_object_flag: bool = False,
+    fields=None,
 ) -> DataFrame:
-    """One row per raw row with the fifteen decoded fields (defaults for anything bad).
+    """One row per raw row with the decoded fields (defaults for anything bad).
 
+    ``fields`` limits decoding to the named fields (all fifteen by default);
     ``with_object_flag`` adds ``_is_object``: whether the text was a JSON object.
     """
     parsed = raw.select(*keep, parse_object(F.col(data_col)).alias("_v"))
     flag = [F.col("_v").isNotNull().alias("_is_object")] if with_object_flag else []
-    fields = F.struct(*decoded_fields(F.col("_v")), *flag)
+    decoded = F.struct(*decoded_fields(F.col("_v"), fields), *flag)
     # The fields come out of a generator: Spark evaluates its input once per
     # row and cannot push a filter on its outputs beneath it. A filter on a
     # decoded field therefore runs on the decoded value instead of being
     # rewritten into (and repeating) the parse of the text for each field.
-    return parsed.select(*keep, F.inline(F.array(fields)))
+    # Spark does not prune unused generator outputs, hence ``fields``.
+    return parsed.select(*keep, F.inline(F.array(decoded)))
 
 
 def raw_count(raw: DataFrame) -> DataFrame:
@@ -61,7 +66,8 @@ def _recent(decoded: DataFrame, n: int) -> DataFrame:
 
 def raw_latest_per_city(raw: DataFrame) -> DataFrame:
     """Newest raw reading per decoded city, with wind."""
-    ranked = newest_per_group(decode_raw(raw), ["city"], newest_first_raw())
+    cols = ("id", "city", "country", "temperature", "humidity", "wind_speed", "description", "created_at")
+    ranked = newest_per_group(decode_raw(raw, fields=cols), ["city"], newest_first_raw())
     return ranked.select(
         "city", "country", "temperature", "humidity", "wind_speed", "description", "created_at", "row_num"
     )
@@ -69,7 +75,8 @@ def raw_latest_per_city(raw: DataFrame) -> DataFrame:
 
 def raw_latest_report(raw: DataFrame) -> DataFrame:
     """Newest raw reading per decoded city, without wind."""
-    ranked = newest_per_group(decode_raw(raw), ["city"], newest_first_raw())
+    cols = ("id", "city", "country", "temperature", "humidity", "description", "created_at")
+    ranked = newest_per_group(decode_raw(raw, fields=cols), ["city"], newest_first_raw())
     return ranked.select(
         "city",
         "country",
@@ -83,7 +90,7 @@ def raw_latest_report(raw: DataFrame) -> DataFrame:
 
 def _top_maxima(raw: DataFrame, column: str, alias: str, n: int) -> DataFrame:
     return (
-        decode_raw(raw)
+        decode_raw(raw, fields=("city", "country", column))
         .groupBy("city", "country")
         .agg(F.max(column).alias(alias))
         .orderBy(F.col(alias).desc(), F.col("city").asc(), F.col("country").asc())
@@ -103,7 +110,8 @@ def raw_windiest(raw: DataFrame, n: int = 10) -> DataFrame:
 
 def raw_city_history(raw: DataFrame, city: str, n: int = 10) -> DataFrame:
     """Newest ``n`` raw readings of one exactly named city."""
-    kept = decode_raw(raw).filter(F.col("city") == F.lit(city))
+    cols = ("id", "city", "temperature", "humidity", "pressure", "wind_speed", "description", "created_at")
+    kept = decode_raw(raw, fields=cols).filter(F.col("city") == F.lit(city))
     return _recent(kept, n).select(
         F.col("created_at").alias("timestamp"),
         "temperature",
@@ -114,6 +122,9 @@ def raw_city_history(raw: DataFrame, city: str, n: int = 10) -> DataFrame:
     )
 
 
+_CONDITION_FIELDS = ("id", "city", "country", "temperature", "humidity", "wind_speed", "description", "created_at")
+
+
 def _condition_columns() -> list:
     return [
         "city",
@@ -128,19 +139,19 @@ def _condition_columns() -> list:
 
 def raw_rainy(raw: DataFrame, n: int = 10) -> DataFrame:
     """Newest ``n`` raw readings whose description contains ``rain``."""
-    kept = decode_raw(raw).filter(F.col("description").contains("rain"))
+    kept = decode_raw(raw, fields=_CONDITION_FIELDS).filter(F.col("description").contains("rain"))
     return _recent(kept, n).select(*_condition_columns())
 
 
 def raw_clear_sky(raw: DataFrame, n: int = 10) -> DataFrame:
     """Newest ``n`` raw readings whose description contains ``clear sky``."""
-    kept = decode_raw(raw).filter(F.col("description").contains("clear sky"))
+    kept = decode_raw(raw, fields=_CONDITION_FIELDS).filter(F.col("description").contains("clear sky"))
     return _recent(kept, n).select(*_condition_columns())
 
 
 def raw_extreme(raw: DataFrame, wind: float = 10, visibility: int = 2000, n: int = 10) -> DataFrame:
     """Newest ``n`` raw readings with strong wind or poor visibility."""
-    kept = decode_raw(raw).filter(
+    kept = decode_raw(raw, fields=_CONDITION_FIELDS + ("visibility",)).filter(
         (F.col("wind_speed") > F.lit(wind)) | (F.col("visibility") < F.lit(visibility))
     )
     return _recent(kept, n).select(
@@ -157,7 +168,7 @@ def raw_extreme(raw: DataFrame, wind: float = 10, visibility: int = 2000, n: int
 
 def raw_heatwave(raw: DataFrame, temperature: float = 35, humidity: int = 70, n: int = 10) -> DataFrame:
     """Newest ``n`` raw readings that are both very hot and very humid."""
-    kept = decode_raw(raw).filter(
+    kept = decode_raw(raw, fields=_CONDITION_FIELDS).filter(
         (F.col("temperature") > F.lit(temperature)) & (F.col("humidity") > F.lit(humidity))
     )
     return _recent(kept, n).select(

@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions.timefmt import iso_micros, ntz
 from stratus.operators.raw import decode_raw, raw_dedup, raw_json
@@ -124,7 +125,7 @@ def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at
 
 def replication_cursor(destination: DataFrame) -> DataFrame:
     """One row ``cursor``: the largest numeric id decoded from destination objects, or 0."""
-    decoded = decode_raw(destination, keep=(), with_object_flag=True)
+    decoded = decode_raw(destination, keep=(), with_object_flag=True, fields=("id",))
     return decoded.filter(F.col("_is_object")).agg(F.coalesce(F.max("id"), F.lit(0)).alias("cursor"))
 
 
@@ -138,42 +139,46 @@ def sync_incremental_raw(
 ) -> DataFrame:
     """Append the typed rows past the replication cursor; save the cursor after commit.
 
-    The cursor is the larger of the saved cursor and the largest id found in
-    the destination (including earlier appends at ``append_path``). The rows
-    of a run are written as the batch keyed by the cursor they start from, so
-    a run retried after a failed write replaces its own partial batch and
-    appends the same rows once; after a successful run the cursor has moved
-    and a rerun finds nothing new. The id cursor suits an append-only source
-    with one writer: updates and deletes of earlier rows are not seen.
+    The cursor is read from the state saved by the last committed run. Only
+    when there is no saved state yet is it derived, once, from the largest
+    id found in the destination, so a run does not decode the whole
+    destination again. The rows of a run are written as the batch keyed by
+    the cursor they start from: a run retried after a failed write (whose
+    cursor was not saved) replaces its own partial batch and appends the
+    same rows once, while after a committed run the cursor has moved and a
+    rerun finds nothing new. The id cursor suits an append-only source with
+    one writer: updates and deletes of earlier rows are not seen.
     """
-    parts = [destination.select("_data")]
-    if table_exists(spark, append_path):
-        parts.append(read_batches(spark, append_path, RAW_DESTINATION_SCHEMA).select("_data"))
-    everything = parts[0]
-    for p in parts[1:]:
-        everything = everything.unionByName(p)
-    cursor = int(replication_cursor(everything).first()["cursor"])
+    saved = None
     if table_exists(spark, state_path):
-        saved = spark.read.parquet(state_path).agg(F.max("cursor")).first()[0]
-        if saved is not None:
-            cursor = max(cursor, int(saved))
+        saved = read_batches(spark, state_path, STATE_SCHEMA).agg(F.max("cursor")).first()[0]
+    if saved is None:
+        cursor = int(replication_cursor(destination.select("_data")).first()["cursor"])
+    else:
+        cursor = int(saved)
     fresh = obs.filter(F.col("id") > F.lit(cursor))
     rows = raw_rows(fresh, extracted_at, run_tag=f"inc{cursor}")
     write_batch(rows, append_path, batch_id=cursor)
     appended = read_batches(spark, append_path, RAW_DESTINATION_SCHEMA).filter(
         F.col("batch_id") == F.lit(cursor)
     )
-    new_cursor = appended.select("_data").transform(replication_cursor).first()["cursor"]
-    state = spark.createDataFrame([(max(cursor, int(new_cursor)), str(extracted_at))], "cursor bigint, extracted_at string")
+    top = fresh.agg(F.max("id")).first()[0]
+    new_cursor = cursor if top is None else max(cursor, int(top))
+    state = spark.createDataFrame([(new_cursor, str(extracted_at))], STATE_SCHEMA)
     write_batch(state, state_path, batch_id=cursor)
     return appended.drop("batch_id")
 
 
+STATE_SCHEMA = T.StructType(
+    [T.StructField("cursor", T.LongType()), T.StructField("extracted_at", T.StringType())]
+)
+
+
 def reconcile_sync_counts(obs: DataFrame, raw: DataFrame) -> DataFrame:
     """Per city: typed rows up to the cursor, distinct replicated ids, and all raw rows."""
-    decoded = decode_raw(raw, keep=(), with_object_flag=True)
-    cursor = decoded.filter(F.col("_is_object")).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    typed = obs.filter(F.col("id") <= F.lit(int(cursor))).groupBy("city").agg(
+    decoded = decode_raw(raw, keep=(), with_object_flag=True, fields=("id", "city"))
+    cursor = int(replication_cursor(raw.select("_data")).first()["cursor"])
+    typed = obs.filter(F.col("id") <= F.lit(cursor)).groupBy("city").agg(
         F.count(F.lit(1)).alias("typed_rows")
     )
     replica = decoded.groupBy("city").agg(

@@ -11,7 +11,7 @@ from stratus.sources.tables import read_observations, read_raw
 
 def first_replicated_city(raw: DataFrame) -> str:
     """Decoded city of the decodable raw row with the smallest positive id."""
-    decoded = raw_ops.decode_raw(raw, with_object_flag=True)
+    decoded = raw_ops.decode_raw(raw, with_object_flag=True, fields=("id", "city"))
     row = (
         decoded.filter(F.col("_is_object") & (F.col("id") > 0))
         .orderBy(F.col("id").asc(), F.col("_raw_id").asc())

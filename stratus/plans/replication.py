@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import replication, synclog
+from stratus.plans.raw import DECODED_RAW_CTE
 from stratus.runtime import new_run_dir
 from stratus.sources.tables import read_observations, read_raw, read_summaries
 
@@ -64,3 +65,16 @@ def sync_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ALL_ROWS_SQL = "SELECT * FROM weather_obs"
+
+PER_CITY_RECONCILIATION_SQL = DECODED_RAW_CTE + """
+, cursor_value AS (SELECT coalesce(max(id), 0) AS c FROM decoded_raw WHERE is_object),
+typed_side AS (
+  SELECT city, count(*) AS typed_rows FROM weather_obs
+  WHERE id <= (SELECT c FROM cursor_value) GROUP BY city),
+raw_side AS (
+  SELECT city, count(DISTINCT CASE WHEN is_object AND id > 0 THEN id END) AS raw_ids, count(*) AS raw_rows
+  FROM decoded_raw GROUP BY city)
+SELECT coalesce(t.city, r.city) AS city, coalesce(t.typed_rows, 0) AS typed_rows,
+       coalesce(r.raw_ids, 0) AS raw_ids, coalesce(r.raw_rows, 0) AS raw_rows
+FROM typed_side t FULL OUTER JOIN raw_side r ON t.city = r.city
+"""
