@@ -143,7 +143,7 @@ def narrowed_int(c: Column) -> Column:
 
 
 def validated(responses: DataFrame) -> DataFrame:
-    """Every distinct request with its outcome, payload columns, reasons and verdict.
+    """Every distinct request with its outcome, payload columns, reasons and acceptance.
 
     ``reasons`` is the outcome for a request that is not 'ok', else its
     constraint violations; ``accepted`` is true exactly when it is empty and

@@ -2,7 +2,7 @@
 
 The fetch runs on the executors: the city list is spread over tasks and each
 task calls the fetcher for its cities inside ``mapInPandas``, so a long city
-list is fetched in parallel and no response passes through the driver. The
+list is fetched in parallel and no response passes through Spark's driver. The
 fetcher is a plain function, so tests and offline runs can supply their own;
 ``http_fetcher`` is the real one. Responses are landed as they came back and
 every later step derives from the landed table, so a task that Spark retries
