@@ -50,6 +50,22 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, tables_dir, "api_responses", schemas.RESPONSE_SCHEMA))
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A raw table kept as JSON-lines text files: one raw row per line.
+
+    ``_data`` is the line; ``_meta`` names the file it came from. Lines carry
+    no extraction id or time of their own, so those columns are null; every
+    raw query reads only ``_data``.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.lit(None).cast("string").alias("_raw_id"),
+        F.lit(None).cast("timestamp_ntz").alias("_extracted_at"),
+        F.col("_metadata.file_name").alias("_meta"),
+        F.col("value").alias("_data"),
+    )
+
+
 def read_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The poll list of cities."""
     return read_table(spark, tables_dir, "cities", schemas.CITY_SCHEMA)
