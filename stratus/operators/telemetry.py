@@ -101,16 +101,17 @@ def request_counts(responses: DataFrame, by: tuple = ("city", "outcome")) -> Dat
 
 
 def latency_quantiles(responses: DataFrame, probabilities=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Approximate percentiles of response time (rank error about 1/accuracy)."""
+    """Approximate percentiles of response time (rank error about 1/accuracy).
+
+    One global ``percentile_approx`` with partial sketches per task; an empty
+    input gives a NULL value for every probability.
+    """
     probs = [float(p) for p in probabilities]
-    est = observed_latencies(responses).agg(
-        F.percentile_approx("elapsed_s", probs, accuracy).alias("_q")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("elapsed_s"))
-    return est.select(F.inline(F.coalesce(pairs, F.arrays_zip(
-        F.array(*[F.lit(p) for p in probs]).alias("p"),
-        F.array(*[F.lit(None).cast("double") for _ in probs]).alias("elapsed_s"),
-    ))))
+    est = observed_latencies(responses).agg(F.percentile_approx("elapsed_s", probs, accuracy).alias("_q"))
+    rows = F.array(
+        *[F.struct(F.lit(p).alias("p"), F.get(F.col("_q"), i).alias("elapsed_s")) for i, p in enumerate(probs)]
+    )
+    return est.select(F.inline(rows))
 
 
 def approx_distinct_cities(responses: DataFrame, rsd: float = 0.01) -> DataFrame:

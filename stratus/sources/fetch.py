@@ -11,7 +11,6 @@ only re-fetches, it never double-processes.
 
 from __future__ import annotations
 
-import json
 import re
 import time
 import urllib.error
@@ -34,11 +33,13 @@ BASE_URL = "https://api.openweathermap.org/data/2.5/weather"
 Fetcher = Callable[[str, str, str, float], tuple]
 
 
-def http_fetcher(city: str, api_key: str, units: str = "metric", timeout: float = 10.0) -> tuple:
+def http_fetcher(
+    city: str, api_key: str, units: str = "metric", timeout: float = 10.0, base_url: str = BASE_URL
+) -> tuple:
     """One GET for the current weather of ``city``; no retry."""
     query = urllib.parse.urlencode({"q": city, "appid": api_key, "units": units})
     try:
-        with urllib.request.urlopen(f"{BASE_URL}?{query}", timeout=timeout) as resp:
+        with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", "replace"), None
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace"), None
@@ -130,7 +131,3 @@ def poll_stream(
     writer = ticks.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-def body_json(obj: dict) -> str:
-    return json.dumps(obj, separators=(",", ":"))

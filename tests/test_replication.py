@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from stratus.operators import raw, replication, synclog
 from stratus.schemas import RAW_SCHEMA, SUMMARY_SCHEMA
 from tests.rows import observation, observations, ts
@@ -85,4 +83,3 @@ def test_sync_log_metrics_known_answer(spark):
     fails = synclog.sync_failures(df).collect()
     assert [(r.run_id, r.failure_origin, r.failure_message, r.records_committed) for r in fails] == [
         (2, "destination", "Connection refused", 0)]
-    assert F is not None

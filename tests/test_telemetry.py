@@ -1,8 +1,6 @@
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from stratus.operators import pairs, telemetry
 from tests.rows import observation, observations, response, responses
 
@@ -104,7 +102,6 @@ def test_untraced_pairs_match_brute_force(spark):
     rows.append(observation(next_id + 1, trace_id=None))
     obs = observations(spark, rows)
     got = sorted((r.untraced_id, r.traced_id) for r in pairs.untraced_copies(obs, blocks=7).collect())
-    by_id = {r[0]: r for r in rows}
     want = []
     for u in rows:
         if u[15] != "no_trace_id":
@@ -112,5 +109,4 @@ def test_untraced_pairs_match_brute_force(spark):
         cands = [t[0] for t in rows if t[15] not in (None, "no_trace_id") and t[0] < u[0] and t[1:14] == u[1:14]]
         if cands:
             want.append((u[0], max(cands)))
-    assert got == sorted(want) and by_id
-    assert F is not None
+    assert got == sorted(want)

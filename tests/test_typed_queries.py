@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from stratus.operators import typed
 from tests.rows import observation, observations
 
@@ -79,4 +77,3 @@ def test_city_rows_is_exact(spark):
     obs = observations(spark, [observation(1, city="Kisa"), observation(2, city="KISA"), observation(3, city=" Kisa")])
     assert [r.id for r in typed.city_rows(obs, "Kisa").collect()] == [1]
     assert typed.city_rows(obs, "Nowhere").count() == 0
-    assert F is not None
