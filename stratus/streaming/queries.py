@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,28 @@ from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_DESTINA
 from stratus.sources.sinks import read_batches, table_exists, write_batch
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stateful query runs in.
+
+    The partition count of streaming state is fixed when a query first
+    starts and kept by its checkpoint; each partition commits state files
+    every micro-batch. Size it to the state (distinct keys), not to the
+    batch-job setting: with ``state_partitions`` the query runs in a child
+    session that copies the caller's SQL settings and changes only that count.
+    """
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql."):
+            try:
+                child.conf.set(key, value)
+            except AnalysisException:
+                continue  # static settings are shared with the parent already
+    child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return child
+
+
 def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (oldest files first).
 
@@ -54,13 +77,14 @@ def request_counts_stream(
     available_now: bool = True,
     interval: str | None = None,
     files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running distinct-request counts by requested city and outcome.
 
     The complete result (one row per city and outcome) is written as a new
     version per micro-batch; readers take the newest version.
     """
-    landed = read_landing(spark, landing, RESPONSE_SCHEMA, files_per_batch)
+    landed = read_landing(stream_session(spark, state_partitions), landing, RESPONSE_SCHEMA, files_per_batch)
     firsts = first_seen_requests(ingest.with_payload(landed).withColumn("outcome", ingest.outcome_of(F.col("_v"))))
     counts = firsts.groupBy("city", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -79,10 +103,11 @@ def latency_histogram_stream(
     available_now: bool = True,
     interval: str | None = None,
     files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The cumulative response-time histogram, kept up to date per micro-batch."""
     bounds = sorted(bounds or telemetry.DEFAULT_BOUNDS)
-    landed = read_landing(spark, landing, RESPONSE_SCHEMA, files_per_batch)
+    landed = read_landing(stream_session(spark, state_partitions), landing, RESPONSE_SCHEMA, files_per_batch)
     seen = first_seen_requests(landed.select("request_id", "elapsed_s")).filter(F.col("elapsed_s").isNotNull())
     totals = seen.agg(
         *[F.count_if(F.col("elapsed_s") <= F.lit(b)).alias(f"_c{i}") for i, b in enumerate(bounds)],
@@ -111,12 +136,13 @@ def latest_per_city_stream(
     available_now: bool = True,
     interval: str | None = None,
     files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch of typed rows into the current-conditions table."""
-    rows = read_landing(spark, landing, OBSERVATION_SCHEMA, files_per_batch)
+    rows = read_landing(stream_session(spark, state_partitions), landing, OBSERVATION_SCHEMA, files_per_batch)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        current.merge_current(spark, df, table)
+        current.merge_current(df.sparkSession, df, table)
 
     return _run(rows.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
 
@@ -129,9 +155,10 @@ def sync_incremental_stream(
     available_now: bool = True,
     interval: str | None = None,
     files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every typed row once to the raw destination, one batch folder per micro-batch."""
-    rows = read_landing(spark, landing, OBSERVATION_SCHEMA, files_per_batch)
+    rows = read_landing(stream_session(spark, state_partitions), landing, OBSERVATION_SCHEMA, files_per_batch)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         stamped = replication.raw_rows(
@@ -155,6 +182,7 @@ def ingest_responses_stream(
     available_now: bool = True,
     interval: str | None = None,
     files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Validate, flatten and append responses as they land.
 
@@ -162,11 +190,11 @@ def ingest_responses_stream(
     de-duplication; each micro-batch is ingested as its own batch of the
     typed table, numbered after the ids of earlier batches.
     """
-    landed = read_landing(spark, landing, RESPONSE_SCHEMA, files_per_batch)
+    landed = read_landing(stream_session(spark, state_partitions), landing, RESPONSE_SCHEMA, files_per_batch)
     firsts = first_seen_requests(landed)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        loading.ingest_responses(spark, df, target, quarantine_path, batch_id)
+        loading.ingest_responses(df.sparkSession, df, target, quarantine_path, batch_id)
 
     return _run(firsts.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
 
