@@ -175,3 +175,72 @@ SELECT request_id, city, requested_at, landed_at,
        date_diff('microsecond', requested_at, landed_at) / 1000000.0 AS delay_s
 FROM req WHERE date_diff('microsecond', requested_at, landed_at) > 3600000000
 """
+
+
+# Constraint violations and accepted requests, in DuckDB.
+ENFORCED_CTE = FLATTENED_CTE + """
+, enforced AS (
+  SELECT *, list_filter([
+    CASE WHEN city IS NULL THEN 'city:null' END,
+    CASE WHEN country IS NULL THEN 'country:null' END,
+    CASE WHEN latitude IS NULL THEN 'latitude:null' END,
+    CASE WHEN longitude IS NULL THEN 'longitude:null' END,
+    CASE WHEN temperature IS NULL THEN 'temperature:null' END,
+    CASE WHEN feels_like IS NULL THEN 'feels_like:null' END,
+    CASE WHEN humidity IS NULL THEN 'humidity:null' END,
+    CASE WHEN pressure IS NULL THEN 'pressure:null' END,
+    CASE WHEN wind_speed IS NULL THEN 'wind_speed:null' END,
+    CASE WHEN wind_direction IS NULL THEN 'wind_direction:null' END,
+    CASE WHEN description IS NULL THEN 'description:null' END,
+    CASE WHEN visibility IS NULL THEN 'visibility:null' END,
+    CASE WHEN is_daytime IS NULL THEN 'is_daytime:null' END,
+    CASE WHEN length(city) > 255 THEN 'city:too_long' END,
+    CASE WHEN length(country) > 255 THEN 'country:too_long' END,
+    CASE WHEN humidity NOT BETWEEN -2147483648 AND 2147483647 THEN 'humidity:out_of_range' END,
+    CASE WHEN pressure NOT BETWEEN -2147483648 AND 2147483647 THEN 'pressure:out_of_range' END,
+    CASE WHEN wind_direction NOT BETWEEN -2147483648 AND 2147483647 THEN 'wind_direction:out_of_range' END,
+    CASE WHEN visibility NOT BETWEEN -2147483648 AND 2147483647 THEN 'visibility:out_of_range' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM flattened
+), accepted AS (
+  SELECT *, CASE WHEN request_trace_id IS NULL OR request_trace_id = '' THEN 'no_trace_id'
+                 ELSE request_trace_id END AS stamped_trace_id,
+         row_number() OVER (ORDER BY requested_at, request_id) AS rank_in_order
+  FROM enforced WHERE len(reasons) = 0
+)
+"""
+
+CONSTRAINT_CHECK_SQL = ENFORCED_CTE + """
+SELECT request_id, len(reasons) = 0 AS valid, reasons FROM enforced
+"""
+
+STAMPED_SQL = FLATTENED_CTE + """
+SELECT request_id, requested_at AS created_at,
+       CASE WHEN request_trace_id IS NULL OR request_trace_id = '' THEN 'no_trace_id' ELSE request_trace_id END AS trace_id
+FROM flattened
+"""
+
+CONSECUTIVE_IDS_SQL = ENFORCED_CTE + "SELECT request_id, rank_in_order AS id FROM accepted"
+
+DOUBLE_WRITE_IDS_SQL = ENFORCED_CTE + """
+SELECT request_id, CAST(c AS INTEGER) AS copy,
+       CASE WHEN c = 1 THEN stamped_trace_id ELSE 'no_trace_id' END AS trace_id,
+       2 * (rank_in_order - 1) + c AS id
+FROM accepted, (VALUES (1), (2)) AS copies(c)
+"""
+
+_TYPED_FROM_ACCEPTED = """
+  city, country, latitude, longitude, temperature, feels_like,
+  CAST(humidity AS INTEGER) AS humidity, CAST(pressure AS INTEGER) AS pressure, wind_speed,
+  CAST(wind_direction AS INTEGER) AS wind_direction, description, CAST(visibility AS INTEGER) AS visibility,
+  is_daytime, requested_at AS created_at, stamped_trace_id AS trace_id
+"""
+
+INGESTED_ROWS_SQL = ENFORCED_CTE + "SELECT rank_in_order AS id," + _TYPED_FROM_ACCEPTED + "FROM accepted"
+
+NEWLY_MERGED_ROWS_SQL = ENFORCED_CTE + """
+, fresh AS (
+  SELECT *, row_number() OVER (ORDER BY requested_at, request_id) AS fresh_rank FROM accepted
+  WHERE stamped_trace_id NOT IN (
+    SELECT trace_id FROM weather_obs WHERE trace_id IS NOT NULL AND trace_id <> 'no_trace_id'))
+SELECT (SELECT max(id) FROM weather_obs) + fresh_rank AS id,""" + _TYPED_FROM_ACCEPTED + "FROM fresh"
