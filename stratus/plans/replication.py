@@ -78,3 +78,45 @@ SELECT coalesce(t.city, r.city) AS city, coalesce(t.typed_rows, 0) AS typed_rows
        coalesce(r.raw_ids, 0) AS raw_ids, coalesce(r.raw_rows, 0) AS raw_rows
 FROM typed_side t FULL OUTER JOIN raw_side r ON t.city = r.city
 """
+
+# Logged summaries in DuckDB; the NaN averages (not used) are turned into nulls first.
+PARSED_SUMMARIES_CTE = """
+WITH runs AS (SELECT run_id, any_value(connection) AS connection, any_value(log_line) AS log_line
+              FROM sync_summaries GROUP BY run_id),
+docs AS (
+  SELECT run_id, connection,
+    replace(substr(log_line, instr(log_line, 'sync summary: ') + 14), ': NaN', ': null')::JSON AS j
+  FROM runs)
+"""
+
+RUN_STAGE_METRICS_SQL = PARSED_SUMMARIES_CTE + """
+, runs_parsed AS (
+  SELECT run_id, j ->> '$.status' AS status,
+    make_timestamp(CAST(j ->> '$.startTime' AS BIGINT) * 1000) AS started_at,
+    CAST(j ->> '$.endTime' AS BIGINT) - CAST(j ->> '$.startTime' AS BIGINT) AS duration_ms,
+    CAST(j ->> '$.recordsSynced' AS BIGINT) AS records_synced,
+    CAST(j ->> '$.bytesSynced' AS BIGINT) AS bytes_synced,
+    j -> '$.performanceMetrics' AS stages
+  FROM docs),
+stage_names AS (
+  SELECT run_id, unnest(CASE WHEN json_type(stages) = 'OBJECT' AND len(json_keys(stages)) > 0
+                             THEN json_keys(stages) ELSE [NULL] END) AS stage
+  FROM runs_parsed)
+SELECT r.run_id, r.status, r.started_at, r.duration_ms, r.records_synced, r.bytes_synced,
+  CAST(r.records_synced AS DOUBLE) / nullif(r.duration_ms / 1000.0, 0) AS records_per_s,
+  s.stage,
+  CAST(json_extract(r.stages, '$."' || s.stage || '".elapsedTimeInNanos') AS BIGINT) AS elapsed_ns,
+  CAST(json_extract(r.stages, '$."' || s.stage || '".executionCount') AS BIGINT) AS execution_count,
+  CAST(json_extract(r.stages, '$."' || s.stage || '".elapsedTimeInNanos') AS DOUBLE)
+    / nullif(CAST(json_extract(r.stages, '$."' || s.stage || '".executionCount') AS BIGINT), 0) AS avg_ns
+FROM runs_parsed r JOIN stage_names s ON r.run_id = s.run_id
+"""
+
+UNFINISHED_RUNS_SQL = PARSED_SUMMARIES_CTE + """
+SELECT run_id, connection, j ->> '$.status' AS status,
+  make_timestamp(CAST(j ->> '$.startTime' AS BIGINT) * 1000) AS started_at,
+  CAST(j ->> '$.totalStats.recordsCommitted' AS BIGINT) AS records_committed,
+  j ->> '$.failures[0].failureOrigin' AS failure_origin,
+  j ->> '$.failures[0].externalMessage' AS failure_message
+FROM docs WHERE coalesce(j ->> '$.status', '') <> 'completed'
+"""

@@ -244,3 +244,19 @@ NEWLY_MERGED_ROWS_SQL = ENFORCED_CTE + """
   WHERE stamped_trace_id NOT IN (
     SELECT trace_id FROM weather_obs WHERE trace_id IS NOT NULL AND trace_id <> 'no_trace_id'))
 SELECT (SELECT max(id) FROM weather_obs) + fresh_rank AS id,""" + _TYPED_FROM_ACCEPTED + "FROM fresh"
+
+REQUEST_LOG_SQL = CLASSIFIED_CTE + f"""
+SELECT request_id, trace_id, city, status_code AS response_code, substring(body, 1, 500) AS response_body,
+  outcome <> 'ok' AS error,
+  CASE WHEN outcome = 'ok' THEN {_lenient_double('$.main.temp')} END AS temperature,
+  CASE WHEN outcome = 'ok' THEN CAST(round({_lenient_double('$.main.humidity')}) AS INTEGER) END AS humidity,
+  CASE WHEN outcome = 'ok' THEN {_lenient_string('$.weather[0].description', 'Unknown')} END AS weather_description,
+  list_filter([
+    'request_started',
+    CASE WHEN outcome <> 'request_error' THEN 'response_received' END,
+    CASE outcome WHEN 'ok' THEN 'fetched' WHEN 'missing_name' THEN 'missing_name'
+                 WHEN 'http_error' THEN 'http_failure' WHEN 'request_error' THEN 'request_exception' END
+  ], lambda x: x IS NOT NULL) AS events,
+  regexp_replace(error, 'appid=[^& ]*', 'appid=***', 'g') AS error_message
+FROM classified
+"""

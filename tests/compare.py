@@ -1,11 +1,17 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB reference query over the same tables.
+
+Both sides are compared as sorted lists of plain Python values: rows from
+``collect()`` and from DuckDB's ``fetchall()``. Doubles compare to ten
+significant digits; decimals compare as doubles.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ["cities", "api_responses", "weather_obs", "raw_weather", "sync_summaries"]
 
@@ -18,42 +24,38 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if math.isinf(v):
+            return v
+        if v == int(v) and abs(v) < 2**53:
+            return int(v)
         return float(f"{v:.10g}")
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
-    cols = sdf.columns
-    rows = [tuple(r) for r in sdf.collect()]
-    pdf = pd.DataFrame(rows, columns=cols) if rows else pd.DataFrame(columns=cols)
-    return cols, rows_of(pdf, cols)
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
 
 
 def assert_same(sdf, con, sql: str):
-    cols, got = spark_rows(sdf)
-    ref = con.execute(sql).df()
-    assert list(ref.columns) == cols, (list(ref.columns), cols)
-    want = rows_of(ref, cols)
+    cols = sdf.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in sdf.collect()), key=_key)
+    cur = con.execute(sql)
+    ref_cols = [d[0] for d in cur.description]
+    assert ref_cols == cols, (ref_cols, cols)
+    want = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
