@@ -3,7 +3,8 @@
 Steps, each a projection over the landed rows (no shuffle except where noted):
 
 1. ``distinct_requests`` drops replayed copies of a request (one aggregate
-   keyed by ``request_id``, partially aggregated before the shuffle).
+   keyed by ``request_id``, partially aggregated before the shuffle, so the
+   copies of a request meet in one place without a list of them).
 2. ``classify_responses`` labels each request with its ingest outcome.
 3. ``flatten_payload`` reads the thirteen payload columns from the body,
    the way a dynamic client reads it: absent keys get defaults, explicit
@@ -12,7 +13,8 @@ Steps, each a projection over the landed rows (no shuffle except where noted):
 5. ``stamp_ingest`` attaches the insert time and trace id.
 6. ``assign_ids`` numbers accepted requests consecutively (a range shuffle).
 
-The body is parsed once per request into a variant that all steps share.
+The body is parsed once per landed row, before the de-duplication, into a
+variant that all steps share (see ``classified``).
 """
 
 from __future__ import annotations
