@@ -27,14 +27,19 @@ def consecutive_ids(
     start: int = 1,
     id_col: str = "id",
     partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... following ``order`` (ascending, unique key)."""
+    """Add ``id_col`` = start, start+1, ... following ``order`` (ascending, unique key).
+
+    Pass ``materialize_input=False`` when ``df`` is already cheap to recompute
+    (for instance a projection of a checkpointed frame).
+    """
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input and then shuffles it: two passes.
     # Materialise the input once so an expensive upstream (JSON parsing) runs once.
-    source = df.checkpoint(eager=True)
+    source = df.checkpoint(eager=True) if materialize_input else df
     laid_out = (
         source.repartitionByRange(n, *[F.col(c).asc() for c in order])
         .sortWithinPartitions(*[F.col(c).asc() for c in order])

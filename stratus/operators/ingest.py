@@ -232,9 +232,11 @@ def accepted(responses: DataFrame) -> DataFrame:
     return accepted_rows(validated(responses))
 
 
-def assign_ids(accepted_rows: DataFrame, start: int = 1) -> DataFrame:
+def assign_ids(accepted_rows: DataFrame, start: int = 1, materialize_input: bool = True) -> DataFrame:
     """Consecutive ids from ``start`` by ``requested_at`` then ``request_id``."""
-    return consecutive_ids(accepted_rows, ["requested_at", "request_id"], start=start)
+    return consecutive_ids(
+        accepted_rows, ["requested_at", "request_id"], start=start, materialize_input=materialize_input
+    )
 
 
 def to_observations(numbered: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def ingest_responses(
     checked = ingest.validated(responses).checkpoint(eager=True)
     if start is None:
         start = next_id(spark, target, batch_id)
-    rows = ingest.to_observations(ingest.assign_ids(ingest.accepted_rows(checked), start))
+    accepted = ingest.accepted_rows(checked)
+    rows = ingest.to_observations(ingest.assign_ids(accepted, start, materialize_input=False))
     write_batch(typed(rows), target, batch_id)
     write_batch(ingest.rejected_rows(checked), quarantine_path, batch_id)
     appended = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
