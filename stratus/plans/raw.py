@@ -42,6 +42,7 @@ def raw_windiest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_city_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest ten replicated readings of the first replicated city."""
     raw = read_raw(spark, tables_dir)
     return raw_ops.raw_city_history(raw, first_replicated_city(raw))
 
@@ -71,6 +72,7 @@ def encode_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest extracted copy of every replicated source id."""
     return raw_ops.raw_dedup(read_raw(spark, tables_dir))
 
 

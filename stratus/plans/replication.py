@@ -14,10 +14,12 @@ SYNC_TIME = "2025-04-01 00:00:00"
 
 
 def sync_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows a sync with no filter and all columns sends."""
     return replication.sync_transform(read_observations(spark, tables_dir))
 
 
 def sync_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate the typed table once and report its records and bytes."""
     target = f"{new_run_dir(spark, 'sync')}/raw"
 
     def write(df: DataFrame) -> None:
@@ -30,6 +32,7 @@ def sync_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_full_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a new raw destination with a snapshot of the typed table; return it."""
     run = new_run_dir(spark, "sync-full")
     return replication.sync_full_raw(
         spark, read_observations(spark, tables_dir), f"{run}/raw", SYNC_TIME, f"{run}/runs"
@@ -37,6 +40,7 @@ def sync_full_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_incremental_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the typed rows past the stored replica's cursor; return the appended rows."""
     run = new_run_dir(spark, "sync-incremental")
     return replication.sync_incremental_raw(
         spark,

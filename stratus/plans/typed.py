@@ -24,6 +24,7 @@ def row_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten rows of the city of the first stored observation."""
     obs = read_observations(spark, tables_dir)
     return typed.city_rows(obs, first_stored_city(obs) or "")
 
@@ -37,6 +38,7 @@ def windiest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows inserted from 1 February 2025 00:00 to 28 February 2025 00:00, bounds included."""
     return typed.time_range(read_observations(spark, tables_dir))
 
 
