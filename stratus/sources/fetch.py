@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stratus.schemas import RESPONSE_SCHEMA
 
+# The public current-weather endpoint the poller calls by default.
 BASE_URL = "https://api.openweathermap.org/data/2.5/weather"
 
 # A fetcher takes (city name, api key, units, timeout) and returns

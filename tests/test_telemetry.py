@@ -110,3 +110,25 @@ def test_untraced_pairs_match_brute_force(spark):
         if cands:
             want.append((u[0], max(cands)))
     assert got == sorted(want)
+
+
+def test_request_counts_by_any_subset(spark):
+    rows = [response(1, '{"name": "x"}', city="A"), response(2, None, status=None, city="A"),
+            response(3, '{"name": "y"}', city="B"), response(3, '{"name": "y"}', city="B")]
+    df = responses(spark, rows)
+    both = {(r.city, r.outcome): r.requests for r in telemetry.request_counts(df).collect()}
+    assert both == {("A", "ok"): 1, ("A", "request_error"): 1, ("B", "ok"): 1}
+    by_city = {(r.city, r.outcome): r.requests for r in telemetry.request_counts(df, by=("city",)).collect()}
+    assert by_city == {("A", None): 2, ("B", None): 1}
+    total = telemetry.request_counts(df, by=()).collect()
+    assert [(r.city, r.outcome, r.requests) for r in total] == [(None, None, 3)]
+
+
+def test_stream_session_keeps_settings_but_sizes_state(spark):
+    from stratus.streaming.queries import stream_session
+
+    child = stream_session(spark, 3)
+    assert child.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert stream_session(spark, None) is spark
