@@ -124,3 +124,33 @@ SELECT run_id, connection, j ->> '$.status' AS status,
   j ->> '$.failures[0].externalMessage' AS failure_message
 FROM docs WHERE coalesce(j ->> '$.status', '') <> 'completed'
 """
+
+# Field-by-field differences between the typed table and the latest raw copy, in DuckDB.
+FIELD_MISMATCHES_SQL = DECODED_RAW_CTE + """
+, latest AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _raw_id DESC) AS rk
+    FROM decoded_raw WHERE is_object AND id > 0)
+  WHERE rk = 1),
+pairs AS (
+  SELECT t.id, f.field, f.typed_value, f.raw_value, f.differs
+  FROM weather_obs t JOIN latest r ON t.id = r.id,
+  LATERAL (VALUES
+    ('city', coalesce(t.city, ''), r.city, coalesce(t.city, '') IS DISTINCT FROM r.city),
+    ('country', coalesce(t.country, ''), r.country, coalesce(t.country, '') IS DISTINCT FROM r.country),
+    ('latitude', CAST(coalesce(t.latitude, 0) AS VARCHAR), CAST(r.latitude AS VARCHAR), coalesce(t.latitude, 0) IS DISTINCT FROM r.latitude),
+    ('longitude', CAST(coalesce(t.longitude, 0) AS VARCHAR), CAST(r.longitude AS VARCHAR), coalesce(t.longitude, 0) IS DISTINCT FROM r.longitude),
+    ('temperature', CAST(coalesce(t.temperature, 0) AS VARCHAR), CAST(r.temperature AS VARCHAR), coalesce(t.temperature, 0) IS DISTINCT FROM r.temperature),
+    ('feels_like', CAST(coalesce(t.feels_like, 0) AS VARCHAR), CAST(r.feels_like AS VARCHAR), coalesce(t.feels_like, 0) IS DISTINCT FROM r.feels_like),
+    ('humidity', CAST(coalesce(t.humidity, 0) AS VARCHAR), CAST(r.humidity AS VARCHAR), coalesce(t.humidity, 0) IS DISTINCT FROM r.humidity),
+    ('pressure', CAST(coalesce(t.pressure, 0) AS VARCHAR), CAST(r.pressure AS VARCHAR), coalesce(t.pressure, 0) IS DISTINCT FROM r.pressure),
+    ('wind_speed', CAST(coalesce(t.wind_speed, 0) AS VARCHAR), CAST(r.wind_speed AS VARCHAR), coalesce(t.wind_speed, 0) IS DISTINCT FROM r.wind_speed),
+    ('wind_direction', CAST(coalesce(t.wind_direction, 0) AS VARCHAR), CAST(r.wind_direction AS VARCHAR), coalesce(t.wind_direction, 0) IS DISTINCT FROM r.wind_direction),
+    ('description', coalesce(t.description, ''), r.description, coalesce(t.description, '') IS DISTINCT FROM r.description),
+    ('visibility', CAST(coalesce(t.visibility, 0) AS VARCHAR), CAST(r.visibility AS VARCHAR), coalesce(t.visibility, 0) IS DISTINCT FROM r.visibility),
+    ('is_daytime', CAST(coalesce(t.is_daytime, false) AS VARCHAR), CAST(r.is_daytime AS VARCHAR), coalesce(t.is_daytime, false) IS DISTINCT FROM r.is_daytime),
+    ('created_at', coalesce(strftime(t.created_at, '%Y-%m-%dT%H:%M:%S.%f'), ''), r.created_at,
+     coalesce(strftime(t.created_at, '%Y-%m-%dT%H:%M:%S.%f'), '') IS DISTINCT FROM r.created_at)
+  ) AS f(field, typed_value, raw_value, differs))
+SELECT id, field, typed_value, raw_value FROM pairs WHERE differs
+"""
