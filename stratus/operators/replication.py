@@ -9,6 +9,7 @@ itself, so counting costs no extra pass over the data.
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,12 @@ def replicate(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("_out_bytes"), F.lit(0)).alias("bytes"),
     ).drop("_out_bytes")
-    status = "completed"
+    status, error = "completed", None
     try:
         write(out)
-    except Exception:
-        status = "failed"
+    except Exception as failure:
+        # Any failure of the write (storage, permissions, a lost job) ends the run as failed.
+        status, error = "failed", str(failure)[:2000]
     e = emitted.get if status == "completed" else {"records": 0, "bytes": 0}
     c = committed.get if status == "completed" else {"records": 0, "bytes": 0}
     return {
@@ -89,6 +91,7 @@ def replicate(
         "bytes_emitted": int(e.get("bytes", 0)),
         "bytes_committed": int(c.get("bytes", 0)),
         "status": status,
+        "error": error,
     }
 
 
@@ -119,7 +122,8 @@ def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at
         df.write.mode("overwrite").parquet(target)
 
     stats = replicate(spark, obs, write, extracted_at, run_tag="full")
-    _save_run(spark, runs_path, stats, batch_id=0, extra={"mode": "full"})
+    run_key = int(datetime.fromisoformat(str(extracted_at)).replace(tzinfo=timezone.utc).timestamp() * 1000)
+    _save_run(spark, runs_path, stats, batch_id=run_key, extra={"mode": "full"})
     return spark.read.schema(RAW_DESTINATION_SCHEMA).parquet(target)
 
 
