@@ -83,3 +83,16 @@ def test_sync_log_metrics_known_answer(spark):
     fails = synclog.sync_failures(df).collect()
     assert [(r.run_id, r.failure_origin, r.failure_message, r.records_committed) for r in fails] == [
         (2, "destination", "Connection refused", 0)]
+
+
+def test_failed_write_is_reported(spark):
+    obs = observations(spark, [observation(1), observation(2)])
+
+    def write(df):
+        raise RuntimeError("destination refused the write")
+
+    stats = replication.replicate(spark, obs, write, "2025-01-01 00:00:00", "t")
+    assert stats["status"] == "failed" and stats["records_committed"] == 0
+    assert "refused" in stats["error"]
+    rows = replication.stats_frame(spark, stats).collect()
+    assert [(r.stream, r.status) for r in rows] == [("weather_data", "failed"), (None, "failed")]
