@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.runtime import work_root
+from stratus.runtime import partitions_for, work_root
 
 _POSITION_BITS = 33
 
@@ -36,10 +36,10 @@ def consecutive_ids(
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input and then shuffles it: two passes.
     # Materialise the input once so an expensive upstream (JSON parsing) runs once.
     source = df.checkpoint(eager=True) if materialize_input else df
+    n = partitions or partitions_for(source)
     laid_out = (
         source.repartitionByRange(n, *[F.col(c).asc() for c in order])
         .sortWithinPartitions(*[F.col(c).asc() for c in order])

@@ -33,3 +33,27 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run of one job."""
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Aimed-for bytes per task when a job fixes its own partition count, and the most partitions.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A partition count for an explicit repartition of ``df``.
+
+    Adaptive execution does not resize an explicit ``repartitionByRange(n)``,
+    so the count is chosen here: enough partitions for about ``target_bytes``
+    each by Catalyst's size estimate of ``df``, and never fewer than the
+    session's shuffle partition setting. A plan without statistics reports
+    Spark's default size (unknown); then the setting is used as it is.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    unknown = int(setting) if setting.isdigit() else 2**63 - 1
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate >= unknown:
+        return floor
+    return min(MAX_PARTITIONS, max(floor, -(-estimate // target_bytes)))
