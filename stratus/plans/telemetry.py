@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import telemetry
+from stratus.plans.ingest import CLASSIFIED_CTE, lenient_double_sql, lenient_string_sql
 from stratus.sources.tables import read_cities, read_observations, read_responses
 
 
@@ -48,87 +49,10 @@ def stale_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.stale_cities(read_cities(spark, tables_dir), read_responses(spark, tables_dir))
 
 
-# Distinct requests with their ingest outcome, in DuckDB.
-CLASSIFIED_CTE = """
-WITH landed AS (
-  SELECT * EXCLUDE (copy_rank) FROM (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY landed_at) AS copy_rank FROM api_responses)
-  WHERE copy_rank = 1
-), parsed AS (
-  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM landed
-), classified AS (
-  SELECT *, CASE
-    WHEN status_code IS NULL THEN 'request_error'
-    WHEN status_code <> 200 THEN 'http_error'
-    WHEN j IS NULL THEN 'bad_json'
-    WHEN json_type(j, '$.name') IS NULL THEN 'missing_name'
-    WHEN coalesce(json_type(j, '$.main'), 'OBJECT') <> 'OBJECT'
-      OR coalesce(json_type(j, '$.sys'), 'OBJECT') <> 'OBJECT'
-      OR coalesce(json_type(j, '$.coord'), 'OBJECT') <> 'OBJECT'
-      OR coalesce(json_type(j, '$.wind'), 'OBJECT') <> 'OBJECT'
-      OR (json_type(j, '$.weather') IS NOT NULL
-          AND (json_type(j, '$.weather') <> 'ARRAY' OR coalesce(json_type(j, '$.weather[0]'), '') <> 'OBJECT'))
-      OR coalesce(json_type(j, '$.sys.sunrise'), '') = 'NULL'
-    THEN 'bad_shape' ELSE 'ok' END AS outcome
-  FROM parsed
-)
-"""
-
-
-def _lenient_double(path: str) -> str:
-    k = f"json_type(j, '{path}')"
-    return (
-        f"CASE WHEN {k} IS NULL THEN 0.0 "
-        f"WHEN {k} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '{path}') AS DOUBLE) "
-        f"WHEN {k} = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, '{path}') AS DOUBLE) "
-        f"WHEN {k} = 'BOOLEAN' THEN CAST(CAST(json_extract(j, '{path}') AS BOOLEAN) AS DOUBLE) END"
-    )
-
-
-def _lenient_string(path: str, default: str = "") -> str:
-    k = f"json_type(j, '{path}')"
-    return f"CASE WHEN {k} IS NULL THEN '{default}' WHEN {k} = 'NULL' THEN NULL ELSE json_extract_string(j, '{path}') END"
-
-
-# Payload columns of 'ok' requests (whole numbers still wide), in DuckDB.
-FLATTENED_CTE = CLASSIFIED_CTE + f"""
-, flattened AS (
-  SELECT request_id, requested_at, trace_id AS request_trace_id,
-    CASE WHEN json_type(j, '$.name') = 'NULL' THEN NULL ELSE json_extract_string(j, '$.name') END AS city,
-    {_lenient_string('$.sys.country')} AS country,
-    {_lenient_double('$.coord.lat')} AS latitude,
-    {_lenient_double('$.coord.lon')} AS longitude,
-    {_lenient_double('$.main.temp')} AS temperature,
-    {_lenient_double('$.main.feels_like')} AS feels_like,
-    round({_lenient_double('$.main.humidity')}) AS humidity,
-    round({_lenient_double('$.main.pressure')}) AS pressure,
-    {_lenient_double('$.wind.speed')} AS wind_speed,
-    round({_lenient_double('$.wind.deg')}) AS wind_direction,
-    {_lenient_string('$.weather[0].description')} AS description,
-    round({_lenient_double('$.visibility')}) AS visibility,
-    ({_lenient_double('$.sys.sunrise')}) > 0 AS is_daytime
-  FROM classified WHERE outcome = 'ok'
-)
-"""
-
-CLASSIFIED_REQUESTS_SQL = CLASSIFIED_CTE + "SELECT request_id, city, trace_id, outcome FROM classified"
-
 REQUESTS_BY_CITY_AND_OUTCOME_SQL = CLASSIFIED_CTE + """
 SELECT city, outcome, count(*) AS requests FROM classified GROUP BY city, outcome
 """
 
-FLATTENED_PAYLOAD_SQL = FLATTENED_CTE + """
-SELECT request_id, city, country, latitude, longitude, temperature, feels_like,
-  CASE WHEN humidity BETWEEN -2147483648 AND 2147483647 THEN CAST(humidity AS INTEGER) END AS humidity,
-  CASE WHEN pressure BETWEEN -2147483648 AND 2147483647 THEN CAST(pressure AS INTEGER) END AS pressure,
-  wind_speed,
-  CASE WHEN wind_direction BETWEEN -2147483648 AND 2147483647 THEN CAST(wind_direction AS INTEGER) END AS wind_direction,
-  description,
-  CASE WHEN visibility BETWEEN -2147483648 AND 2147483647 THEN CAST(visibility AS INTEGER) END AS visibility,
-  is_daytime
-FROM flattened
-"""
-
 STALE_ACTIVE_CITIES_SQL = CLASSIFIED_CTE + """
 , last_ok AS (
   SELECT city AS name, max(requested_at) AS last_ok_at FROM classified
@@ -177,80 +101,12 @@ FROM req WHERE date_diff('microsecond', requested_at, landed_at) > 3600000000
 """
 
 
-# Constraint violations and accepted requests, in DuckDB.
-ENFORCED_CTE = FLATTENED_CTE + """
-, enforced AS (
-  SELECT *, list_filter([
-    CASE WHEN city IS NULL THEN 'city:null' END,
-    CASE WHEN country IS NULL THEN 'country:null' END,
-    CASE WHEN latitude IS NULL THEN 'latitude:null' END,
-    CASE WHEN longitude IS NULL THEN 'longitude:null' END,
-    CASE WHEN temperature IS NULL THEN 'temperature:null' END,
-    CASE WHEN feels_like IS NULL THEN 'feels_like:null' END,
-    CASE WHEN humidity IS NULL THEN 'humidity:null' END,
-    CASE WHEN pressure IS NULL THEN 'pressure:null' END,
-    CASE WHEN wind_speed IS NULL THEN 'wind_speed:null' END,
-    CASE WHEN wind_direction IS NULL THEN 'wind_direction:null' END,
-    CASE WHEN description IS NULL THEN 'description:null' END,
-    CASE WHEN visibility IS NULL THEN 'visibility:null' END,
-    CASE WHEN is_daytime IS NULL THEN 'is_daytime:null' END,
-    CASE WHEN length(city) > 255 THEN 'city:too_long' END,
-    CASE WHEN length(country) > 255 THEN 'country:too_long' END,
-    CASE WHEN humidity NOT BETWEEN -2147483648 AND 2147483647 THEN 'humidity:out_of_range' END,
-    CASE WHEN pressure NOT BETWEEN -2147483648 AND 2147483647 THEN 'pressure:out_of_range' END,
-    CASE WHEN wind_direction NOT BETWEEN -2147483648 AND 2147483647 THEN 'wind_direction:out_of_range' END,
-    CASE WHEN visibility NOT BETWEEN -2147483648 AND 2147483647 THEN 'visibility:out_of_range' END
-  ], lambda x: x IS NOT NULL) AS reasons
-  FROM flattened
-), accepted AS (
-  SELECT *, CASE WHEN request_trace_id IS NULL OR request_trace_id = '' THEN 'no_trace_id'
-                 ELSE request_trace_id END AS stamped_trace_id,
-         row_number() OVER (ORDER BY requested_at, request_id) AS rank_in_order
-  FROM enforced WHERE len(reasons) = 0
-)
-"""
-
-CONSTRAINT_CHECK_SQL = ENFORCED_CTE + """
-SELECT request_id, len(reasons) = 0 AS valid, reasons FROM enforced
-"""
-
-STAMPED_SQL = FLATTENED_CTE + """
-SELECT request_id, requested_at AS created_at,
-       CASE WHEN request_trace_id IS NULL OR request_trace_id = '' THEN 'no_trace_id' ELSE request_trace_id END AS trace_id
-FROM flattened
-"""
-
-CONSECUTIVE_IDS_SQL = ENFORCED_CTE + "SELECT request_id, rank_in_order AS id FROM accepted"
-
-DOUBLE_WRITE_IDS_SQL = ENFORCED_CTE + """
-SELECT request_id, CAST(c AS INTEGER) AS copy,
-       CASE WHEN c = 1 THEN stamped_trace_id ELSE 'no_trace_id' END AS trace_id,
-       2 * (rank_in_order - 1) + c AS id
-FROM accepted, (VALUES (1), (2)) AS copies(c)
-"""
-
-_TYPED_FROM_ACCEPTED = """
-  city, country, latitude, longitude, temperature, feels_like,
-  CAST(humidity AS INTEGER) AS humidity, CAST(pressure AS INTEGER) AS pressure, wind_speed,
-  CAST(wind_direction AS INTEGER) AS wind_direction, description, CAST(visibility AS INTEGER) AS visibility,
-  is_daytime, requested_at AS created_at, stamped_trace_id AS trace_id
-"""
-
-INGESTED_ROWS_SQL = ENFORCED_CTE + "SELECT rank_in_order AS id," + _TYPED_FROM_ACCEPTED + "FROM accepted"
-
-NEWLY_MERGED_ROWS_SQL = ENFORCED_CTE + """
-, fresh AS (
-  SELECT *, row_number() OVER (ORDER BY requested_at, request_id) AS fresh_rank FROM accepted
-  WHERE stamped_trace_id NOT IN (
-    SELECT trace_id FROM weather_obs WHERE trace_id IS NOT NULL AND trace_id <> 'no_trace_id'))
-SELECT (SELECT max(id) FROM weather_obs) + fresh_rank AS id,""" + _TYPED_FROM_ACCEPTED + "FROM fresh"
-
 REQUEST_LOG_SQL = CLASSIFIED_CTE + f"""
 SELECT request_id, trace_id, city, status_code AS response_code, substring(body, 1, 500) AS response_body,
   outcome <> 'ok' AS error,
-  CASE WHEN outcome = 'ok' THEN {_lenient_double('$.main.temp')} END AS temperature,
-  CASE WHEN outcome = 'ok' THEN CAST(round({_lenient_double('$.main.humidity')}) AS INTEGER) END AS humidity,
-  CASE WHEN outcome = 'ok' THEN {_lenient_string('$.weather[0].description', 'Unknown')} END AS weather_description,
+  CASE WHEN outcome = 'ok' THEN {lenient_double_sql('$.main.temp')} END AS temperature,
+  CASE WHEN outcome = 'ok' THEN CAST(round({lenient_double_sql('$.main.humidity')}) AS INTEGER) END AS humidity,
+  CASE WHEN outcome = 'ok' THEN {lenient_string_sql('$.weather[0].description', 'Unknown')} END AS weather_description,
   list_filter([
     'request_started',
     CASE WHEN outcome <> 'request_error' THEN 'response_received' END,
