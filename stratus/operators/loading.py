@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.operators import ingest
 from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from stratus.sources.sinks import create_if_absent, read_batches, write_batch
+from stratus.sources.sinks import create_if_absent, read_batches, table_exists, write_batch
 
 QUARANTINE_COLUMNS = ["request_id", "reasons", "reason"]
 
@@ -29,10 +30,29 @@ def append_observations(spark: SparkSession, batch: DataFrame, target: str, batc
     return read_batches(spark, target, OBSERVATION_SCHEMA).select(*OBSERVATION_COLUMNS)
 
 
+ID_MARKS = "_id_marks"
+ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
+
+
 def next_id(spark: SparkSession, target: str, batch_id: int) -> int:
-    """One above the largest id stored by batches other than ``batch_id``."""
-    stored = read_batches(spark, target, OBSERVATION_SCHEMA)
-    top = stored.filter(F.col("batch_id") != F.lit(batch_id)).agg(F.max("id")).first()[0]
+    """One above the largest id issued by batches other than ``batch_id``.
+
+    Each ingested batch records its largest id in a small marks table kept in
+    a hidden folder of the target (readers of the target skip it), so this is
+    a read of one row per batch instead of a scan of every stored id. A target
+    without marks is scanned once.
+    """
+    marks = f"{target}/{ID_MARKS}"
+    if table_exists(spark, marks):
+        top = (
+            read_batches(spark, marks, ID_MARK_SCHEMA)
+            .filter(F.col("batch_id") != F.lit(batch_id))
+            .agg(F.max("max_id"))
+            .first()[0]
+        )
+    else:
+        stored = read_batches(spark, target, OBSERVATION_SCHEMA)
+        top = stored.filter(F.col("batch_id") != F.lit(batch_id)).agg(F.max("id")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -62,6 +82,9 @@ def ingest_responses(
     write_batch(typed(rows), target, batch_id)
     write_batch(ingest.rejected_rows(checked), quarantine_path, batch_id)
     appended = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
+    top = appended.agg(F.max("id")).first()[0]
+    mark = spark.createDataFrame([(start - 1 if top is None else int(top),)], ID_MARK_SCHEMA)
+    write_batch(mark, f"{target}/{ID_MARKS}", batch_id)
     return appended.select(*OBSERVATION_COLUMNS)
 
 
