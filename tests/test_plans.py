@@ -45,3 +45,23 @@ def test_warehouse_range_reads_only_its_months(spark, tables_small, tmp_path):
     text = plan(df)
     partition_filters = text.split("PartitionFilters: [")[1].split("]")[0]
     assert ">= 202502" in partition_filters and "<= 202502" in partition_filters
+
+
+def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, tables_small):
+    from stratus.sources.tables import read_responses
+    from stratus.operators import ingest
+
+    raw_plan = plan(raw_ops.raw_extreme(read_raw(spark, tables_small)))
+    assert raw_plan.count("parseJson") == 1
+    ingest_plan = plan(ingest.flatten_payload(read_responses(spark, tables_small)))
+    assert ingest_plan.count("parseJson") == 1
+
+
+def test_partition_counts_follow_size(spark, tables_small):
+    from stratus.runtime import partitions_for
+
+    obs = read_observations(spark, tables_small)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(obs) == floor
+    assert partitions_for(obs, target_bytes=1024) > floor
+    assert partitions_for(spark.createDataFrame([(1,)], "x int")) == floor
