@@ -67,3 +67,14 @@ def test_current_conditions_merge_is_order_free_and_idempotent(spark, tmp_path):
     second = current.merge_current(spark, a, two)
     pick = lambda df: sorted((r.city, r.id) for r in df.collect())
     assert pick(first) == pick(second) == [("A", 3), ("B", 4)]
+
+
+def test_retention_period_is_a_parameter(spark, tmp_path):
+    obs = observations(spark, [observation(1, created_at="2023-02-28 12:00:00"),
+                               observation(2, created_at="2023-03-01 00:00:00")])
+    path = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, obs, path, str(tmp_path / "q"), "2025-04-01 00:00:00")
+    kept = warehouse.apply_retention(spark, path, str(tmp_path / "r"), "2025-03-01 00:00:00", years=2).collect()
+    assert [str(r.created_at) for r in kept] == []
+    kept = warehouse.apply_retention(spark, path, str(tmp_path / "r2"), "2025-02-28 23:59:59", years=2).collect()
+    assert sorted(str(r.created_at) for r in kept) == ["2023-03-01 00:00:00"]
