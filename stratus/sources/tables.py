@@ -105,3 +105,45 @@ def read_sharded(observations: DataFrame, by: str = "month", shards: int = 8) ->
         )
         return observations.withColumn("shard", shard)
     raise ValueError(f"unknown shard key {by!r}")
+
+
+def read_jdbc_sharded(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    by: str = "id",
+    shards: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read the typed table from a database in parallel slices, each row once.
+
+    ``by='id'``: one MIN/MAX query is pushed to the database, then Spark reads
+    ``shards`` id ranges in parallel (rows outside the bounds fall into the
+    first or last range). ``by='month'``: one predicate per calendar month
+    between the first and last insert time, plus one for rows without a time.
+    """
+    props = dict(properties or {})
+    if by == "id":
+        query = f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b"
+        bounds = spark.read.jdbc(url, query, properties=props).first()
+        if bounds is None or bounds[0] is None:
+            return spark.read.jdbc(url, table, properties=props)
+        return spark.read.jdbc(
+            url, table, column="id", lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+            numPartitions=shards, properties=props,
+        )
+    if by == "month":
+        query = f"(SELECT MIN(created_at) AS lo, MAX(created_at) AS hi FROM {table}) b"
+        bounds = spark.read.jdbc(url, query, properties=props).first()
+        predicates = ["created_at IS NULL"]
+        if bounds is not None and bounds[0] is not None:
+            year, month = bounds[0].year, bounds[0].month
+            while (year, month) <= (bounds[1].year, bounds[1].month):
+                nxt = (year + month // 12, month % 12 + 1)
+                predicates.append(
+                    f"created_at >= '{year:04d}-{month:02d}-01 00:00:00' "
+                    f"AND created_at < '{nxt[0]:04d}-{nxt[1]:02d}-01 00:00:00'"
+                )
+                year, month = nxt
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    raise ValueError(f"unknown shard key {by!r}")
