@@ -27,6 +27,7 @@ from stratus.functions.jsonfields import (
     is_json_null,
     is_object,
     is_present,
+    json_kind,
     lenient_field,
     lookup,
     parse_object,
@@ -73,7 +74,7 @@ def outcome_of(v: Column) -> Column:
 
 
 def classified(responses: DataFrame) -> DataFrame:
-    """Distinct requests with ``_v`` (parsed body), ``outcome`` and payload columns.
+    """Distinct requests with their ``outcome`` and payload columns.
 
     Parsing, classification and payload extraction all happen before the
     de-duplicating aggregate, so they are outputs of it: filters on the
@@ -95,9 +96,14 @@ def classified(responses: DataFrame) -> DataFrame:
         "body",
         "elapsed_s",
         "error",
-        "_v",
         "outcome",
         *[F.when(ok, cols[c]).alias(f"_p_{c}") for c in PAYLOAD_COLUMNS],
+        # Two readings the request log and the name check need, taken here so
+        # the parsed body itself never has to cross the shuffle.
+        F.when(ok, lenient_field(F.col("_v"), "$.weather[0].description", "string", "Unknown")).alias(
+            "_reported_description"
+        ),
+        (json_kind(F.col("_v"), "$.name") == "STRING").alias("_name_is_text"),
     )
     return distinct_requests(wide)
 

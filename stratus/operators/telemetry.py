@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.jsonfields import json_kind, lenient_field
 from stratus.functions.text import loose_name, redact_api_key
 from stratus.functions.timefmt import micros_between, ntz
 from stratus.operators import ingest
@@ -41,7 +40,6 @@ def request_log(responses: DataFrame) -> DataFrame:
     """One log row per distinct request, with its readings, events and a redacted error."""
     cls = ingest.classified(responses)
     ok = F.col("outcome") == "ok"
-    description = lenient_field(F.col("_v"), "$.weather[0].description", "string", "Unknown")
     return cls.select(
         "request_id",
         "trace_id",
@@ -51,7 +49,7 @@ def request_log(responses: DataFrame) -> DataFrame:
         (~ok).alias("error"),
         F.when(ok, F.col("_p_temperature")).alias("temperature"),
         F.when(ok, ingest.narrowed_int(F.col("_p_humidity"))).alias("humidity"),
-        F.when(ok, description).alias("weather_description"),
+        F.col("_reported_description").alias("weather_description"),
         _events(F.col("outcome")).alias("events"),
         redact_api_key(F.col("error")).alias("error_message"),
     )
@@ -214,7 +212,7 @@ def city_name_mismatch(responses: DataFrame) -> DataFrame:
     named = cls.select(
         "request_id",
         F.col("city").alias("requested_city"),
-        F.when(json_kind(F.col("_v"), "$.name") == "STRING", F.col("_p_city")).alias("body_name"),
+        F.when(F.col("_name_is_text"), F.col("_p_city")).alias("body_name"),
     )
     differ = named.filter(F.col("body_name").isNotNull() & (F.col("body_name") != F.col("requested_city")))
     return differ.select(

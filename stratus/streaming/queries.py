@@ -85,7 +85,10 @@ def request_counts_stream(
     version per micro-batch; readers take the newest version.
     """
     landed = read_landing(stream_session(spark, state_partitions), landing, RESPONSE_SCHEMA, files_per_batch)
-    firsts = first_seen_requests(ingest.with_payload(landed).withColumn("outcome", ingest.outcome_of(F.col("_v"))))
+    labelled = ingest.with_payload(landed).select(
+        "request_id", "city", ingest.outcome_of(F.col("_v")).alias("outcome")
+    )
+    firsts = first_seen_requests(labelled)
     counts = firsts.groupBy("city", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
