@@ -56,25 +56,23 @@ def next_id(spark: SparkSession, target: str, batch_id: int) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def ingest_responses(
+def load_validated(
     spark: SparkSession,
-    responses: DataFrame,
+    checked: DataFrame,
     target: str,
     quarantine_path: str,
     batch_id: int,
     start: int | None = None,
 ) -> DataFrame:
-    """Validate, flatten and append one batch of landed responses.
+    """Append the accepted rows of ``checked`` (output of ``ingest.validated``) as one batch.
 
     Accepted requests are numbered from ``start`` (default: after the ids of
     earlier batches) and written as batch ``batch_id`` of the typed table;
-    every other distinct request goes to the quarantine table with its reason.
-    The validated batch is checkpointed once so that both writes share one
-    parse of the bodies. Returns the rows appended by this batch.
+    every other request goes to the quarantine table with its reason.
+    ``checked`` should be cheap to read twice (checkpointed). Returns the rows
+    appended by this batch.
     """
-    work_root(spark)
     create_if_absent(spark, target, OBSERVATION_SCHEMA)
-    checked = ingest.validated(responses).checkpoint(eager=True)
     if start is None:
         start = next_id(spark, target, batch_id)
     accepted = ingest.accepted_rows(checked)
@@ -88,6 +86,25 @@ def ingest_responses(
     return appended.select(*OBSERVATION_COLUMNS)
 
 
+def ingest_responses(
+    spark: SparkSession,
+    responses: DataFrame,
+    target: str,
+    quarantine_path: str,
+    batch_id: int,
+    start: int | None = None,
+) -> DataFrame:
+    """Validate, flatten and append one batch of landed responses.
+
+    The validated batch is checkpointed once so that the accepted and the
+    quarantined rows share one parse of the bodies. Returns the rows
+    appended by this batch (see ``load_validated``).
+    """
+    work_root(spark)
+    checked = ingest.validated(responses).checkpoint(eager=True)
+    return load_validated(spark, checked, target, quarantine_path, batch_id, start)
+
+
 def new_observations(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Accepted requests not stored yet, numbered after the largest stored id.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import current, ingest, loading, replication, telemetry
+from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_DESTINATION_SCHEMA, RESPONSE_SCHEMA
 from stratus.sources.sinks import read_batches, table_exists, write_batch
 
@@ -194,12 +195,17 @@ def ingest_responses_stream(
     typed table, numbered after the ids of earlier batches.
     """
     landed = read_landing(stream_session(spark, state_partitions), landing, RESPONSE_SCHEMA, files_per_batch)
-    firsts = first_seen_requests(landed)
+    # Validation is per row up to its de-duplication, which on a stream keeps
+    # every seen request id in the state store; only the derived columns
+    # cross that stateful shuffle, not the response bodies.
+    checked = ingest.validated(landed)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        loading.ingest_responses(df.sparkSession, df, target, quarantine_path, batch_id)
+        session = df.sparkSession
+        work_root(session)
+        loading.load_validated(session, df.checkpoint(eager=True), target, quarantine_path, batch_id)
 
-    return _run(firsts.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
+    return _run(checked.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
 
 
 def read_typed_batches(spark: SparkSession, target: str) -> DataFrame:
