@@ -40,3 +40,29 @@ def test_decoding_inverts_encoding(spark, generated):
         assert got.is_daytime == row[13]
         expected = "" if row[14] is None else row[14].strftime("%Y-%m-%dT%H:%M:%S.%f")
         assert got.created_at == expected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 50)), min_size=1, max_size=300, unique_by=lambda t: t[0]),
+    st.integers(1, 9),
+    st.integers(-5, 100),
+)
+def test_consecutive_ids_follow_the_global_order(spark, pairs, partitions, start):
+    from stratus.operators.ids import consecutive_ids
+
+    rows = [(rid, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)) for rid, s in pairs]
+    df = spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz")
+    got = {r.request_id: r.id for r in consecutive_ids(df, ["requested_at", "request_id"], start, partitions=partitions).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {rid: start + i for i, (rid, _) in enumerate(order)}
+
+
+def test_spread_leaves_many_task_scans_alone(spark):
+    from stratus.sources.tables import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 4)
+    assert spread_scan(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_scan(narrow).rdd.getNumPartitions() == cores
