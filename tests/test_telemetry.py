@@ -132,3 +132,26 @@ def test_stream_session_keeps_settings_but_sizes_state(spark):
     assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert stream_session(spark, None) is spark
+
+
+def test_stale_cities_boundaries(spark):
+    from stratus.schemas import CITY_SCHEMA
+    from tests.rows import ts
+
+    ok = json.dumps({"name": "x"})
+    cities = spark.createDataFrame([
+        (1, "Kribi", "CM", 2.9, 9.9, True, ts("2024-01-01 00:00:00")),
+        (2, "Kribi", "GA", 0.4, 9.4, True, ts("2024-01-01 00:00:00")),
+        (3, "Edea", "CM", 3.8, 10.1, True, ts("2024-01-01 00:00:00")),
+        (4, "Old", "CM", 3.0, 10.0, False, ts("2024-01-01 00:00:00")),
+        (5, "Never", "CM", 3.0, 10.0, True, ts("2024-01-01 00:00:00")),
+    ], CITY_SCHEMA)
+    reqs = responses(spark, [
+        response(1, ok, city="Kribi", requested_at="2025-03-31 00:00:00"),
+        response(2, ok, city="Edea", requested_at="2025-03-30 23:59:59.999999"),
+        response(3, ok, city="Edea", requested_at="2025-04-02 00:00:00"),
+        response(4, '{"cod":500}', status=500, city="Never", requested_at="2025-03-31 12:00:00"),
+    ])
+    got = {r.city_id: r.last_ok_at for r in telemetry.stale_cities(cities, reqs).collect()}
+    assert set(got) == {3, 5}
+    assert str(got[3]) == "2025-03-30 23:59:59.999999" and got[5] is None
