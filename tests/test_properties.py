@@ -66,3 +66,25 @@ def test_spread_leaves_many_task_scans_alone(spark):
     assert spread_scan(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread_scan(narrow).rdd.getNumPartitions() == cores
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=3))
+def test_incremental_syncs_add_up_to_the_full_table(spark, tmp_path_factory, cuts):
+    from pyspark.sql import functions as F
+
+    from stratus.operators import replication
+    from stratus.schemas import RAW_SCHEMA
+
+    folder = tmp_path_factory.mktemp("sync")
+    data = [(i,) + ("c", "CM", 1.0, 2.0, 20.0, 21.0, 50, 1000, 1.0, 90, "mist", 9000, True,
+                    dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i), "a" * 32) for i in range(1, 41)]
+    obs = spark.createDataFrame(data, OBSERVATION_SCHEMA)
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    appended = []
+    for cut in sorted(cuts) + [40]:
+        run = replication.sync_incremental_raw(
+            spark, obs.filter(F.col("id") <= cut), empty, str(folder / "append"), str(folder / "state"),
+            "2025-02-01 00:00:00")
+        appended += [r.id for r in raw.decode_raw(run).select("id").collect()]
+    assert sorted(appended) == list(range(1, 41))
