@@ -1,9 +1,10 @@
 """Time expressions that never depend on the session time zone.
 
 All stored times are wall-clock values without zone (``timestamp_ntz``).
-Casts between ``timestamp_ntz`` and text, ``timestampadd``/``timestampdiff``
-on ``timestamp_ntz`` and year-month interval arithmetic are zone-free, so the
-results are the same whatever ``spark.sql.session.timeZone`` a cluster uses.
+Casts between ``timestamp_ntz`` and text, subtraction of two ``timestamp_ntz``
+values, ``timestampadd`` on ``timestamp_ntz`` and interval arithmetic are
+zone-free, so the results are the same whatever ``spark.sql.session.timeZone``
+a cluster uses. (``timestampdiff`` is not: it is avoided.)
 """
 
 from __future__ import annotations
@@ -44,12 +45,23 @@ def iso_micros(ts: Column) -> Column:
 
 
 def micros_since_epoch(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)
+    return micros_between(F.expr(EPOCH), ts)
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end``.
+
+    Taken from the day-time interval ``end - start``, which Spark computes
+    without a zone for ``timestamp_ntz``; ``timestampdiff`` would pass both
+    through the session zone and lose an hour around a daylight-saving gap.
+    """
+    d = end - start
+    whole = (
+        F.extract(F.lit("DAY"), d).cast("bigint") * 86400
+        + F.extract(F.lit("HOUR"), d).cast("bigint") * 3600
+        + F.extract(F.lit("MINUTE"), d).cast("bigint") * 60
+    )
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), d) * 1_000_000).cast("bigint")
 
 
 def from_epoch_millis(ms: Column) -> Column:

@@ -155,3 +155,10 @@ def test_stale_cities_boundaries(spark):
     got = {r.city_id: r.last_ok_at for r in telemetry.stale_cities(cities, reqs).collect()}
     assert set(got) == {3, 5}
     assert str(got[3]) == "2025-03-30 23:59:59.999999" and got[5] is None
+
+
+def test_delays_do_not_depend_on_the_session_zone(spark):
+    # The request time falls in a daylight-saving gap of the test session's zone.
+    rows = [response(1, "{}", requested_at="2025-03-09 02:00:18.429487", landed_at="2025-03-09 09:33:51.725046")]
+    late = telemetry.late_responses(responses(spark, rows)).collect()
+    assert late[0].delay_s == 27213.295559
