@@ -9,7 +9,7 @@ share no parity cannot be similar, and the others meet by an equality join.
 
 Sets are compared within size bands, each with a ``k`` of its own. Groups that
 share a parity are settled in two steps: every member is first checked against
-the group's most central one; only members that are still in different
+the group's most central one; only other members that are still in different
 components are then compared with each other, by the Hamming distance of small
 bit sketches, and what that distance can't rule out is checked on the sets.
 """
@@ -190,11 +190,18 @@ def _close_pairs(num: int, den: int):
     return run
 
 
+def _distinct_groups(shared: DataFrame) -> DataFrame:
+    """``parity, node, members`` of groups of two or more; of groups with the same members one is enough."""
+    groups = shared.groupBy("parity").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    groups = groups.where("members > 1").groupBy("members", "who").agg(F.min("parity").alias("parity"))
+    return shared.select("parity", "node").join(groups.select("parity", "members"), "parity")
+
+
 def _unsettled(work: Workspace, shared: DataFrame, sets: DataFrame, linked: DataFrame, num: int, den: int) -> DataFrame:
     """Candidate pairs between different components of the groups that share a parity."""
     named = shared.join(components(work, linked), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = work.store(named)
-    mixed_groups = named.groupBy("parity").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"))
+    mixed_groups = named.groupBy("parity").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_rows = named.join(mixed_groups.where("x != y").drop("x", "y"), "parity")
     sketches = work.store(sets.mapInArrow(_sketches(num, den), "node long, size long, width long, sketch binary"))
     rows = open_rows.join(sketches, "node")
@@ -233,20 +240,18 @@ def near_copy_groups(
     near = near.where("before != set_key or (before is null and after is not null) or after != set_key")
     shared = work.store(near.select("parity", "set_key").distinct().join(firsts, "set_key").select("parity", "node"))
 
-    # Most groups have the same members as another one: one of each kind is enough.
-    groups = shared.groupBy("parity").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
-    groups = groups.where("members > 1").groupBy("members", "who").agg(F.min("parity").alias("parity"))
-    shared = work.store(shared.join(groups.select("parity", "members"), "parity"))
+    shared = work.store(_distinct_groups(shared))
     weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     centres = shared.join(weight, "node").groupBy("parity").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
-    stars = shared.join(centres, "parity").where("node != centre")
-    stars = work.store(stars.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
+    others = work.store(shared.join(centres, "parity").where("node != centre"))
+    stars = others.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    stars = work.store(stars.distinct())
 
     wanted = spark.sparkContext.broadcast(bit_filter(weight, "node"))
     sets = texts.where("doc_id is not null").mapInArrow(_wanted_sets(words, wanted), "node long, shingles array<long>")
     sets = work.store(sets.join(weight.select("node"), "node", "left_semi"))
     linked = work.store(_similar(sets, stars, num, den))
-    rest = _unsettled(work, shared.select("parity", "node"), sets, linked, num, den)
+    rest = _unsettled(work, _distinct_groups(others), sets, linked, num, den)
     links = linked.union(_similar(sets, work.store(rest), num, den))
     named = work.store(components(work, links))
 
