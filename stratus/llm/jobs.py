@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import near_copies
+from stratus.llm import near_copies, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to (four words, 0.85)."""
     return near_copies.near_copy_groups(spark, _table(spark, folder, "documents"), words=4, num=85, den=100)
+
+
+def shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of nearly equal bytes."""
+    return sharding.sharded(spark, _table(spark, folder, "documents"), shards=16)
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and whether it is kept."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality.judged(_table(spark, folder, "documents"))
+    return judged.select("document.doc_id", *(f"quality.{m}" for m in measures))
