@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import near_copies, quality, sharding
+from stratus.llm import bpe, near_copies, quality, sharding
+from stratus.llm.token_store import TokenStore
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return f"{os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def token_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids, then look each document up and read its ids back."""
+    documents = _table(spark, folder, "documents")
+    return TokenStore.write(spark, documents, _vocabulary("byte_bpe_50k.json")).read(documents)
+
+
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to (four words, 0.85)."""
     return near_copies.near_copy_groups(spark, _table(spark, folder, "documents"), words=4, num=85, den=100)
@@ -26,3 +40,8 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     judged = quality.judged(_table(spark, folder, "documents"))
     return judged.select("document.doc_id", *(f"quality.{m}" for m in measures))
+
+
+def round_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the text decoded from them."""
+    return bpe.round_trips(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
