@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import bpe, near_copies, quality, sharding
+from stratus.llm import bpe, near_copies, personal_data, quality, sharding
 from stratus.llm.token_store import TokenStore
 
 
@@ -45,3 +45,8 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def round_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-pair token ids and of the text decoded from them."""
     return bpe.round_trips(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has e-mail or IP addresses, card or phone numbers."""
+    return personal_data.reported(spark, _table(spark, folder, "documents"))
