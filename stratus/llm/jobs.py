@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import bpe, near_copies, personal_data, quality, sharding
+from stratus.llm import bpe, decontaminate, near_copies, personal_data, quality, sharding
 from stratus.llm.token_store import TokenStore
 
 
@@ -50,3 +50,8 @@ def round_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document has e-mail or IP addresses, card or phone numbers."""
     return personal_data.reported(spark, _table(spark, folder, "documents"))
+
+
+def leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, also one with changed numbers, names or units."""
+    return decontaminate.leaked(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
