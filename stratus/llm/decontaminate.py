@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.shared import Workspace, bit_filter, may_hold
-from stratus.llm.textbatch import Words, mixed, slices, sums_by_power, utf8, windows
+from stratus.llm.textbatch import Words, core_hashes, slices, utf8, windows
 
 WINDOW = 8
 #: Words of a window that must not be placeholders.
@@ -27,12 +27,6 @@ UNITS = (
     "day days week weeks month months year years dollar dollars euro euros cent cents percent degree degrees kmh mph"
 ).split()
 
-_PUNCTUATION = np.frombuffer(b"\"'.,;:!?()[]{}*#%&$|<>`~_", np.uint8)
-_VALUES = np.arange(256)
-_VALUES[65:91] += 32
-_VALUES = mixed(_VALUES.astype(np.uint64) + np.uint64(77))
-_VALUES[_PUNCTUATION] = 0
-_VALUES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
 _DIGIT = np.zeros(256, np.int64)
 _DIGIT[48:58] = 1
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
@@ -40,13 +34,9 @@ _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
-def _word_values(data: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return mixed(sums_by_power(_VALUES[data], start))
-
-
 def _unit_values() -> np.ndarray:
     data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
-    return _word_values(data, np.r_[0, np.flatnonzero(data == 32) + 1])
+    return core_hashes(data, np.r_[0, np.flatnonzero(data == 32) + 1])
 
 
 _UNIT_VALUES = np.sort(_unit_values())
@@ -55,7 +45,7 @@ _UNIT_VALUES = np.sort(_unit_values())
 def templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Template word and original value of every word, as 64-bit hashes."""
     data, start = words.data, words.start
-    value = _word_values(data, start)
+    value = core_hashes(data, start)
     if not len(start):
         return value, value
     number = np.add.reduceat(_DIGIT[data], start) > 0

@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratus.llm import bpe, decontaminate, near_copies, personal_data, quality, sharding
+from stratus.llm import bpe, decontaminate, licenses, near_copies, personal_data, quality, sharding, urls
 from stratus.llm.token_store import TokenStore
 
+#: Pages to take or leave whatever their host's reputation.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,3 +59,18 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, also one with changed numbers, names or units."""
     return decontaminate.leaked(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict, by the rules and by the labels that its host's pages have.
+
+    A label belongs to the page of the same number; it is bad for low quality or toxic text.
+    """
+    labels = _table(spark, folder, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return urls.judged_pages(spark, _table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def licenses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in every document, with its coverage and place."""
+    return licenses.license_notices(_table(spark, folder, "documents"))

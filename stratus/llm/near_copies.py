@@ -259,3 +259,10 @@ def near_copy_groups(
     names = firsts.join(named, "node", "left").where("copies > 1 or component is not null")
     names = names.select("set_key", F.coalesce("component", "node").alias("component"))
     return keys.join(names, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def without_near_copies(spark: SparkSession, documents: DataFrame, words: int = 5, num: int = 80, den: int = 100) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with all its columns."""
+    groups = near_copy_groups(spark, documents, words, num, den)
+    copies = Workspace(spark, "copies").store(groups.where("doc_id != component_id").select("doc_id"))
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)

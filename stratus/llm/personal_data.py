@@ -95,7 +95,7 @@ def in_context(shapes: list[list[str]]) -> list[list[str]]:
     return [[*w, f"before:{a[0]}", f"after:{b[0]}"] for a, w, b in zip(around, shapes, around[2:], strict=False)]
 
 
-def labelled_examples(rows: int = 1200, seed: int = 7) -> list[tuple[str, str]]:
+def labelled_examples(rows: int = 600, seed: int = 7) -> list[tuple[str, str]]:
     """A small labelled table ``(text, kind)``: number-like runs of words, each wholly of one kind or of none.
 
     ``0`` in a form stands for a digit and ``a`` for a short word. The forms are

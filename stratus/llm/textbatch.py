@@ -76,7 +76,15 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
+def _core_values() -> np.ndarray:
+    """As ``_byte_values``, with punctuation counting nothing."""
+    values = _byte_values(True)
+    values[np.frombuffer(b"\"'.,;:!?()[]{}*#%&$|<>`~_", np.uint8)] = 0
+    return values
+
+
 _AS_IS, _LOWER = _byte_values(False), _byte_values(True)
+_CORE = _core_values()
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[WHITE] = False
 
@@ -109,6 +117,11 @@ class Words:
         return mixed(sums_by_power((_LOWER if lower else _AS_IS)[self.data], self.start))
 
 
+def core_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash a word, whatever its case and the punctuation after it."""
+    return mixed(sums_by_power(_CORE[data], starts))
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` neighbouring hashes, by its first position."""
     count = max(0, len(hashes) - size + 1)
