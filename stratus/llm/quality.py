@@ -125,7 +125,8 @@ def judged(documents: DataFrame) -> DataFrame:
     rows = rows.withColumn("n_repeat_words", _repeated_words()).drop("windows")
     rows = rows.withColumn("base_failed", _any(BASE_RULES))
     rows = rows.withColumn("kept", ~(F.col("base_failed") | _any(RULES)))
-    return rows.select("document", F.struct(*rows.columns[1:]).alias("quality"))
+    # A filter can't cross a generator: otherwise it would repeat every measure beneath the projections.
+    return rows.select("document", F.explode(F.array(F.struct(*rows.columns[1:]))).alias("quality"))
 
 
 def kept_documents(documents: DataFrame) -> DataFrame:
