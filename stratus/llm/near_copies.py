@@ -28,7 +28,7 @@ from stratus.llm.shared import Workspace, bit_filter, components, may_hold
 from stratus.llm.textbatch import Words, mixed, shingles, slices, utf8
 
 #: Rows of one group that a task compares at once; a larger group is compared block by block.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
 
 
 @lru_cache(maxsize=8)
@@ -147,23 +147,20 @@ def _similar(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame
 
 
 def _sketches(num: int, den: int):
-    """A bit sketch for each set: every shingle flips one bit. Similar sets get the same width."""
+    """Bit sketches of each set: every shingle flips one bit. Similar sets share a width."""
 
     def run(batches):
         for batch in batches:
             rows = []
-            for s in batch.column("shingles"):
+            for node, s in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
                 s = s.values.to_numpy().view(np.uint64)
-                width = 64 << max(0, int(np.ceil(np.log2(len(s) / 12))))
-                for bits in (width, width * 2):  # a partner may be just above the next power of two
+                # A larger partner may need the next width: a set close to the limit has both.
+                for bits in {64 << max(0, (most // 12).bit_length()) for most in (len(s), len(s) * den // num)}:
                     flips = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-                    rows.append(np.packbits(flips.astype(np.uint8)).tobytes())
-            node = np.repeat(batch.column("node").to_numpy(), 2)
-            size = np.repeat(pa.compute.list_value_length(batch.column("shingles")).to_numpy(), 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node), pa.array(size.astype(np.int64)), pa.array([len(r) for r in rows], pa.int64()), pa.array(rows, pa.binary())],
-                ["node", "size", "width", "sketch"],
-            )
+                    rows.append((node, len(s), bits, np.packbits(flips.astype(np.uint8)).tobytes()))
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["node", "size", "width", "sketch"])
 
     return run
 
@@ -237,7 +234,7 @@ def near_copy_groups(
     rows = texts.mapInArrow(_set_parities(words, num, den), "parity long, set_key long")
     by_parity = Window.partitionBy("parity").orderBy("set_key")
     near = rows.withColumns({"before": F.lag("set_key").over(by_parity), "after": F.lead("set_key").over(by_parity)})
-    near = near.where("before != set_key or (before is null and after is not null) or after != set_key")
+    near = near.where("before != set_key or after != set_key")
     shared = work.store(near.select("parity", "set_key").distinct().join(firsts, "set_key").select("parity", "node"))
 
     shared = work.store(_distinct_groups(shared))
