@@ -14,10 +14,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_MARK = "end of text"
+_NUMERIC_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
 def parse_object(text: Column) -> Column:
-    """The parsed variant when the text is exactly one JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{"), parsed)
+    """The parsed variant when the text is exactly one JSON object, else NULL.
+
+    The parser stops after the first value and ignores what follows. So the text
+    is parsed as the first of two list elements: only if the second one is the
+    mark that stands there, and nothing comes after it, was the text one value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    whole = F.transform(
+        F.array(listed),
+        lambda v: F.when(
+            (F.try_variant_get(v, "$[1]", "string") == _MARK) & lookup(v, "$[2]").isNull(), lookup(v, "$[0]")
+        ),
+    )
+    return F.when(text.rlike(r"^\s*\{"), F.get(whole, F.lit(0)))
 
 
 def lookup(v: Column, path: str) -> Column:
@@ -73,9 +88,11 @@ def lenient_field(v: Column, path: str, kind: str, default) -> Column:
     """Value at ``path`` read the way a dynamic client reads it.
 
     Absent key or absent parent gives ``default``; an explicit JSON null gives
-    NULL; numeric text is read as its number; values that cannot be read as
-    ``kind`` give NULL.
+    NULL; numeric text is read as its number, and a number as its text; other
+    values (true and false, objects, lists, text such as ``70d``) give NULL.
     """
-    return F.when(lookup(v, path).isNull(), F.lit(default)).otherwise(
-        F.try_variant_get(v, path, kind)
-    )
+    found = json_kind(v, path)
+    number = found.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    text = found == "STRING"
+    readable = text if kind == "string" else text & F.try_variant_get(v, path, "string").rlike(_NUMERIC_TEXT)
+    return F.when(found.isNull(), F.lit(default)).when(number | readable, F.try_variant_get(v, path, kind))

@@ -126,7 +126,7 @@ def payload_columns(v: Column) -> dict[str, Column]:
     """
     sunrise = lenient_field(v, "$.sys.sunrise", "double", 0.0)
     return {
-        "city": F.try_variant_get(v, "$.name", "string"),
+        "city": lenient_field(v, "$.name", "string", None),
         "country": lenient_field(v, "$.sys.country", "string", ""),
         "latitude": lenient_field(v, "$.coord.lat", "double", 0.0),
         "longitude": lenient_field(v, "$.coord.lon", "double", 0.0),

@@ -31,29 +31,32 @@ def append_observations(spark: SparkSession, batch: DataFrame, target: str, batc
 
 
 ID_MARKS = "_id_marks"
-ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
+ID_MARK_SCHEMA = T.StructType([T.StructField("first_id", T.LongType()), T.StructField("max_id", T.LongType())])
 
 
-def next_id(spark: SparkSession, target: str, batch_id: int) -> int:
-    """One above the largest id issued by batches other than ``batch_id``.
+def reserve_ids(spark: SparkSession, target: str, batch_id: int, rows: int, start: int | None = None) -> int:
+    """Reserve ``rows`` ids for a batch before its rows are written; return the first one.
 
-    Each ingested batch records its largest id in a small marks table kept in
-    a hidden folder of the target (readers of the target skip it), so this is
-    a read of one row per batch instead of a scan of every stored id. A target
-    without marks is scanned once.
+    The range is saved in a small marks table in a hidden folder of the target
+    (readers of the target skip it), one row a batch. A batch that stops after
+    this keeps its range: the next batch starts above it, and a retry takes it
+    again. A retry that has more rows than before takes new ids above all others.
+    A target without marks is scanned once for its largest id.
     """
     marks = f"{target}/{ID_MARKS}"
+    top = None
     if table_exists(spark, marks):
-        top = (
-            read_batches(spark, marks, ID_MARK_SCHEMA)
-            .filter(F.col("batch_id") != F.lit(batch_id))
-            .agg(F.max("max_id"))
-            .first()[0]
-        )
-    else:
+        saved = read_batches(spark, marks, ID_MARK_SCHEMA)
+        own = saved.filter(F.col("batch_id") == F.lit(batch_id)).first()
+        if own and start in (None, own["first_id"]) and own["max_id"] - own["first_id"] + 1 >= rows:
+            return own["first_id"]
+        top = saved.agg(F.max("max_id")).first()[0]
+    if top is None:
         stored = read_batches(spark, target, OBSERVATION_SCHEMA)
-        top = stored.filter(F.col("batch_id") != F.lit(batch_id)).agg(F.max("id")).first()[0]
-    return 1 if top is None else int(top) + 1
+        top = stored.filter(F.coalesce("batch_id", F.lit(-1)) != F.lit(batch_id)).agg(F.max("id")).first()[0]
+    first = start if start is not None else (top or 0) + 1
+    write_batch(spark.createDataFrame([(first, first + rows - 1)], ID_MARK_SCHEMA), marks, batch_id)
+    return first
 
 
 def load_validated(
@@ -73,16 +76,12 @@ def load_validated(
     appended by this batch.
     """
     create_if_absent(spark, target, OBSERVATION_SCHEMA)
-    if start is None:
-        start = next_id(spark, target, batch_id)
     accepted = ingest.accepted_rows(checked)
+    start = reserve_ids(spark, target, batch_id, accepted.count(), start)
     rows = ingest.to_observations(ingest.assign_ids(accepted, start, materialize_input=False))
     write_batch(typed(rows), target, batch_id)
     write_batch(ingest.rejected_rows(checked), quarantine_path, batch_id)
     appended = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
-    top = appended.agg(F.max("id")).first()[0]
-    mark = spark.createDataFrame([(start - 1 if top is None else int(top),)], ID_MARK_SCHEMA)
-    write_batch(mark, f"{target}/{ID_MARKS}", batch_id)
     return appended.select(*OBSERVATION_COLUMNS)
 
 
@@ -109,14 +108,32 @@ def new_observations(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Accepted requests not stored yet, numbered after the largest stored id.
 
     A request counts as stored when its trace id appears in the stored table.
-    Untraced and null trace ids never match, so those rows are dropped from
-    the stored side before the anti join: they would otherwise form one huge
-    join key without ever matching.
+    Untraced rows never match, on either side: they go around the join, where
+    they would meet in one huge key.
     """
     start = stored.agg(F.max("id")).first()[0]
     start = 1 if start is None else int(start) + 1
-    stored_traces = stored.select("trace_id").filter(
-        F.col("trace_id").isNotNull() & (F.col("trace_id") != "no_trace_id")
-    )
-    fresh = ingest.accepted(responses).join(stored_traces, "trace_id", "left_anti")
-    return typed(ingest.to_observations(ingest.assign_ids(fresh, start)))
+    traced = F.coalesce(F.col("trace_id") != "no_trace_id", F.lit(False))
+    work_root(responses.sparkSession)
+    accepted = ingest.accepted(responses).checkpoint(eager=True)
+    fresh = accepted.filter(traced).join(stored.filter(traced).select("trace_id"), "trace_id", "left_anti")
+    fresh = fresh.unionByName(accepted.filter(~traced))
+    return typed(ingest.to_observations(ingest.assign_ids(fresh, start, materialize_input=False)))
+
+
+def merge_new_observations(
+    spark: SparkSession, responses: DataFrame, target: str, batch_id: int, base: DataFrame | None = None
+) -> DataFrame:
+    """Insert into ``target`` the accepted requests that it lacks; return the inserted rows.
+
+    Rows already there stay as they are. ``base`` holds observations kept
+    elsewhere that count as stored too. Running again inserts nothing; retrying
+    a ``batch_id`` replaces that batch's own rows.
+    """
+    create_if_absent(spark, target, OBSERVATION_SCHEMA)
+    stored = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.coalesce("batch_id", F.lit(-1)) != F.lit(batch_id))
+    stored = stored.select(*OBSERVATION_COLUMNS)
+    stored = stored if base is None else stored.unionByName(base.select(*OBSERVATION_COLUMNS))
+    write_batch(new_observations(responses, stored), target, batch_id)
+    inserted = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
+    return inserted.select(*OBSERVATION_COLUMNS)

@@ -45,7 +45,8 @@ def raw_rows(rows: DataFrame, extracted_at, run_tag: str, columns: list[str] | N
     return rows.select(
         F.concat(F.lit(f"{run_tag}-"), F.col("id").cast("string")).alias("_raw_id"),
         ntz(extracted_at).alias("_extracted_at"),
-        raw_json(cols).alias("_data"),
+        # Rows that ``replicate`` has measured carry their whole JSON text already.
+        (F.col("_data") if columns is None and "_data" in rows.columns else raw_json(cols)).alias("_data"),
     )
 
 
@@ -64,11 +65,13 @@ def replicate(
     status ``failed`` and committed counts of 0.
     """
     emitted, committed = Observation("emitted"), Observation("committed")
-    with_size = source.withColumn("_bytes", F.octet_length(raw_json()))
+    wanted = F.coalesce(_predicate(predicate), F.lit(False))
+    with_size = source.withColumn("_data", raw_json()).withColumn("_bytes", F.octet_length("_data"))
     counted = with_size.observe(
-        emitted, F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes")
+        emitted, F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.when(~wanted, F.col("_bytes"))), F.lit(0)).alias("dropped"),
     )
-    kept = counted.filter(F.coalesce(_predicate(predicate), F.lit(False)))
+    kept = counted.filter(wanted)
     out = raw_rows(kept, extracted_at, run_tag, columns)
     out = out.withColumn("_out_bytes", F.octet_length("_data")).observe(
         committed,
@@ -80,7 +83,7 @@ def replicate(
         write(out)
     except Exception as failure:
         # Any failure of the write (storage, permissions, a lost job) ends the run as failed.
-        status, error = "failed", str(failure)[:2000]
+        status, error = "failed", str(failure)
     e = emitted.get if status == "completed" else {"records": 0, "bytes": 0}
     c = committed.get if status == "completed" else {"records": 0, "bytes": 0}
     return {
@@ -89,6 +92,7 @@ def replicate(
         "records_filtered_out": int(e.get("records", 0)) - int(c.get("records", 0)),
         "records_committed": int(c.get("records", 0)),
         "bytes_emitted": int(e.get("bytes", 0)),
+        "bytes_filtered_out": int(e.get("dropped", 0)),
         "bytes_committed": int(c.get("bytes", 0)),
         "status": status,
         "error": error,
@@ -116,15 +120,32 @@ def _save_run(spark: SparkSession, path: str, stats: dict, batch_id: int, extra:
 
 
 def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at, runs_path: str) -> DataFrame:
-    """Replace the destination at ``target`` with a snapshot of ``obs``; log the run."""
+    """Replace the destination at ``target`` with a snapshot of ``obs``; log the run.
+
+    The snapshot is written beside the earlier ones and readers switch to it once
+    it is complete (``read_full_raw``). When the write fails, the run is logged as
+    failed, the earlier snapshot stays current and the error is raised.
+    """
+    run_key = int(datetime.fromisoformat(str(extracted_at)).replace(tzinfo=timezone.utc).timestamp() * 1000)
 
     def write(df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(target)
+        write_batch(df, f"{target}/snapshots", run_key)
 
     stats = replicate(spark, obs, write, extracted_at, run_tag="full")
-    run_key = int(datetime.fromisoformat(str(extracted_at)).replace(tzinfo=timezone.utc).timestamp() * 1000)
     _save_run(spark, runs_path, stats, batch_id=run_key, extra={"mode": "full"})
-    return spark.read.schema(RAW_DESTINATION_SCHEMA).parquet(target)
+    if stats["status"] != "completed":
+        raise RuntimeError(f"full replication failed: {stats['error']}")
+    write_batch(spark.createDataFrame([(run_key,)], CURRENT_SCHEMA), f"{target}/current", run_key)
+    return read_full_raw(spark, target)
+
+
+CURRENT_SCHEMA = "snapshot bigint"
+
+
+def read_full_raw(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete snapshot of a fully replicated destination."""
+    newest = spark.read.schema(CURRENT_SCHEMA).parquet(f"{target}/current").agg(F.max("snapshot")).first()[0]
+    return spark.read.schema(RAW_DESTINATION_SCHEMA).parquet(f"{target}/snapshots/batch_id={newest}")
 
 
 def replication_cursor(destination: DataFrame) -> DataFrame:
@@ -166,7 +187,8 @@ def sync_incremental_raw(
     appended = read_batches(spark, append_path, RAW_DESTINATION_SCHEMA).filter(
         F.col("batch_id") == F.lit(cursor)
     )
-    top = fresh.agg(F.max("id")).first()[0]
+    # From the rows written, not from the source, which may have grown meanwhile.
+    top = appended.agg(F.max(F.substring_index("_raw_id", "-", -1).cast("bigint"))).first()[0]
     new_cursor = cursor if top is None else max(cursor, int(top))
     state = spark.createDataFrame([(new_cursor, str(extracted_at))], STATE_SCHEMA)
     write_batch(state, state_path, batch_id=cursor)

@@ -35,9 +35,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-# Aimed-for bytes per task when a job fixes its own partition count, and the most partitions.
+# Aimed-for bytes per task when a job fixes its own partition count.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 100_000
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -56,4 +55,4 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if estimate >= unknown:
         return floor
-    return min(MAX_PARTITIONS, max(floor, -(-estimate // target_bytes)))
+    return max(floor, -(-estimate // target_bytes))

@@ -1,8 +1,7 @@
 """Idempotent table writes.
 
-A batch is written into its own ``batch_id=<n>`` partition with dynamic
-partition overwrite: a retried batch replaces exactly its own partition and
-nothing else, a new batch adds one. Spark's commit protocol publishes a
+A batch is written into its own ``batch_id=<n>`` folder: a retried batch replaces
+exactly its own folder, also when it has no rows any more, and a new batch adds one. Spark's commit protocol publishes a
 batch's files only when the write job commits, so readers never see half a
 batch. Readers select the declared columns, so the table keeps its typed
 schema whatever partition columns it carries.
@@ -24,13 +23,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path`` (retry-safe)."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def batch_schema(schema: T.StructType) -> T.StructType:

@@ -21,33 +21,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataF
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files yield fewer tasks than that.
-
-    Parsing JSON text is CPU-bound. A table stored as a few large row groups
-    gives a few scan tasks, which would leave most cores idle while they
-    parse. Only then are the rows redistributed round-robin; a large table
-    already has many more scan tasks than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed observation table."""
     return read_table(spark, tables_dir, "weather_obs", schemas.OBSERVATION_SCHEMA)
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The replicated raw JSON table (spread over all cores for parsing)."""
-    return spread_scan(read_table(spark, tables_dir, "raw_weather", schemas.RAW_SCHEMA))
+    """The replicated raw JSON table."""
+    return read_table(spark, tables_dir, "raw_weather", schemas.RAW_SCHEMA)
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed API responses, one row per landed attempt (spread over all cores for parsing)."""
-    return spread_scan(read_table(spark, tables_dir, "api_responses", schemas.RESPONSE_SCHEMA))
+    """Landed API responses, one row per landed attempt."""
+    return read_table(spark, tables_dir, "api_responses", schemas.RESPONSE_SCHEMA)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:

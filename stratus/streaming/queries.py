@@ -77,7 +77,7 @@ def request_counts_stream(
     output: str,
     available_now: bool = True,
     interval: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running distinct-request counts by requested city and outcome.
@@ -106,7 +106,7 @@ def latency_histogram_stream(
     bounds: list[float] | None = None,
     available_now: bool = True,
     interval: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The cumulative response-time histogram, kept up to date per micro-batch."""
@@ -139,7 +139,7 @@ def latest_per_city_stream(
     table: str,
     available_now: bool = True,
     interval: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch of typed rows into the current-conditions table."""
@@ -158,7 +158,7 @@ def sync_incremental_stream(
     destination: str,
     available_now: bool = True,
     interval: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every typed row once to the raw destination, one batch folder per micro-batch."""
@@ -185,7 +185,7 @@ def ingest_responses_stream(
     quarantine_path: str,
     available_now: bool = True,
     interval: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Validate, flatten and append responses as they land.

@@ -58,16 +58,6 @@ def test_consecutive_ids_follow_the_global_order(spark, pairs, partitions, start
     assert got == {rid: start + i for i, (rid, _) in enumerate(order)}
 
 
-def test_spread_leaves_many_task_scans_alone(spark):
-    from stratus.sources.tables import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 4)
-    assert spread_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_scan(narrow).rdd.getNumPartitions() == cores
-
-
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=3))
 def test_incremental_syncs_add_up_to_the_full_table(spark, tmp_path_factory, cuts):

@@ -101,7 +101,7 @@ def test_untraced_pairs_match_brute_force(spark):
                                 created_at=f"2025-01-01 00:00:{next_id % 60:02d}"))
     rows.append(observation(next_id + 1, trace_id=None))
     obs = observations(spark, rows)
-    got = sorted((r.untraced_id, r.traced_id) for r in pairs.untraced_copies(obs, blocks=7).collect())
+    got = sorted((r.untraced_id, r.traced_id) for r in pairs.untraced_copies(obs, ids_per_block=3).collect())
     want = []
     for u in rows:
         if u[15] != "no_trace_id":
