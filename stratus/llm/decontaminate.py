@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +43,13 @@ def _unit_values() -> np.ndarray:
 _UNIT_VALUES = np.sort(_unit_values())
 
 
-def templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Template word and original value of every word, as 64-bit hashes."""
+def templates(words: Words, lowered: Words, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Template word and original value of every word, as 64-bit hashes.
+
+    ``lowered`` has the same words in lower case. Without ``names``, names stay as they are.
+    """
     data, start = words.data, words.start
-    value = core_hashes(data, start)
+    value = core_hashes(lowered.data, lowered.start)
     if not len(start):
         return value, value
     number = np.add.reduceat(_DIGIT[data], start) > 0
@@ -59,22 +63,24 @@ def templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first, second = data[start], data[np.minimum(start + 1, len(data) - 1)]
     title = (first >= 65) & (first <= 90) & (second >= 97) & (words.end - start > 1)
     template = value.copy()
-    template[title & ~opens] = NAME
+    if names:
+        template[title & ~opens] = NAME
     template[unit] = UNIT
     template[number] = NUMBER
     return template, value
 
 
-def _template_windows(key: str, wanted=None):
+def _template_windows(key: str, wanted=None, names: bool = True):
     """Rows ``key, place, window, slots``: hashes of the windows, with the values behind placeholders."""
 
     def run(batches):
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
+            low, low_offsets = utf8(pc.utf8_lower(batch.column("text")))
             keys = batch.column(key).to_numpy(zero_copy_only=False)
             for a, b in slices(offsets):
                 words = Words(data, offsets[a : b + 1])
-                template, value = templates(words)
+                template, value = templates(words, Words(low, low_offsets[a : b + 1]), names)
                 hashes = windows(template, WINDOW)
                 place = np.arange(len(hashes))
                 owner = np.searchsorted(words.first, place, "right") - 1
@@ -103,26 +109,29 @@ def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shar
     work = Workspace(spark, "decontaminate")
     schema = "{} long, place long, window long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    items = work.store(items.mapInArrow(_template_windows("item_id"), schema.format("item_id")))
+    # Texts all in capitals or all in small letters show no names: they meet the questions' windows without names.
+    either = [items.mapInArrow(_template_windows("item_id", names=n), schema.format("item_id")).withColumn("names", F.lit(n)) for n in (True, False)]
+    items = work.store(either[0].union(either[1]))
     wanted = spark.sparkContext.broadcast(bit_filter(items, "window"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = texts.mapInArrow(_template_windows("doc_id", wanted), schema.format("doc_id"))
-    asked = items.select("item_id", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
+    asked = items.select("item_id", "names", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     pairs = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
     slots = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
+    aligned = pairs.groupBy("doc_id", "item_id", "names", "shift").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values")
     )
     one_to_one = [F.size(F.array_distinct(F.col(f"values.{side}"))) == F.size("values") for side in ("item_slots", "slots")]
     aligned = aligned.where(one_to_one[0] & one_to_one[1])
     changed = F.exists("values", lambda x: x["item_slots"] != x["slots"])
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    matches = aligned.groupBy("doc_id", "item_id").agg(
+    sizes = items.groupBy("item_id", "names").agg(F.count_distinct("place").alias("windows"))
+    matches = aligned.groupBy("doc_id", "item_id", "names").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max(changed).alias("changed")
     )
-    matches = matches.join(sizes, "item_id").withColumn("coverage", F.col("matched") / F.col("windows"))
-    return matches.where(F.col("coverage") >= share).select("doc_id", "item_id", "coverage", "changed")
+    matches = matches.join(sizes, ["item_id", "names"]).withColumn("coverage", F.col("matched") / F.col("windows"))
+    best = F.max(F.struct("coverage", "names", "changed")).alias("best")
+    return matches.where(F.col("coverage") >= share).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.coverage", "best.changed")
 
 
 def without_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:

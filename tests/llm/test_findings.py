@@ -56,9 +56,9 @@ def test_benchmark_questions(spark):
     question = "A farmer named Tom has 12 apples and gives 5 apples to his sister Ann, how many apples does Tom keep after 3 days?"
     changed = question.replace("Tom", "Bob").replace("12", "19").replace("Ann", "Eve").replace("days", "weeks")
     inconsistent = "A farmer named Bob has 19 apples and gives 7 apples to his sister Bob, how many apples does Joe keep after 9 weeks?"
-    texts = [f"x y z. {changed} bla", inconsistent, None, "", question, "1 2 3 4 5 6 7 8 9 " * 9, "Some other words that nobody asked about in any test at all."]
+    texts = [f"x y z. {changed} bla", inconsistent, None, "", question, "1 2 3 4 5 6 7 8 9 " * 9, "Some other words that nobody asked about in any test at all.", f"ÉTÉ! {question.upper()}!! été"]
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], f"{TEXT}, item_id string")
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
-    assert sorted((r.doc_id, r.item_id, r.changed) for r in leaked(spark, documents, benchmark).collect()) == [(0, 1, True), (4, 1, False)]
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in leaked(spark, documents, benchmark).collect()) == [(0, 1, True), (4, 1, False), (7, 1, False)]
     assert sorted(r.doc_id for r in without_leaks(spark, documents, benchmark).collect()) == [1, 2, 3, 5, 6]
     assert leaked(spark, documents.limit(0), benchmark).count() == leaked(spark, documents, benchmark.limit(0)).count() == 0
