@@ -12,12 +12,11 @@ when the same batch is merged again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.functions.ordering import newest_first_typed
 from stratus.operators.typed import newest_per_group
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from stratus.sources.sinks import batch_schema, table_exists
+from stratus.sources.sinks import newest_version, read_version, write_version
 
 
 def newest_per_city(rows: DataFrame) -> DataFrame:
@@ -25,37 +24,17 @@ def newest_per_city(rows: DataFrame) -> DataFrame:
     return newest_per_group(rows, ["city"], newest_first_typed()).select(*OBSERVATION_COLUMNS)
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame:
-    schema = batch_schema(OBSERVATION_SCHEMA)
-    return spark.read.schema(schema).parquet(table).withColumnRenamed("batch_id", "version")
-
-
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    if not table_exists(spark, table):
-        return None
-    top = _versions(spark, table).agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the current-conditions table."""
-    version = latest_version(spark, table)
+    """The newest complete version of the current-conditions table."""
+    version = newest_version(spark, table)
     if version is None:
         return spark.createDataFrame([], OBSERVATION_SCHEMA)
-    return _versions(spark, table).filter(F.col("version") == F.lit(version)).select(*OBSERVATION_COLUMNS)
+    return read_version(spark, table, version, OBSERVATION_SCHEMA)
 
 
 def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Merge ``batch`` into the table at ``table``; return the new current rows."""
-    version = latest_version(spark, table)
-    current = read_current(spark, table)
-    merged = newest_per_city(current.unionByName(newest_per_city(batch.select(*OBSERVATION_COLUMNS))))
-    nxt = 0 if version is None else version + 1
-    (
-        merged.withColumn("batch_id", F.lit(nxt).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table)
-    )
+    version = newest_version(spark, table)
+    merged = newest_per_city(read_current(spark, table).unionByName(newest_per_city(batch.select(*OBSERVATION_COLUMNS))))
+    write_version(merged, table, 0 if version is None else version + 1)
     return read_current(spark, table)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from stratus.functions.timefmt import iso_micros, ntz
 from stratus.operators.raw import decode_raw, raw_dedup, raw_json
+from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS, RAW_DESTINATION_SCHEMA
 from stratus.sources.sinks import read_batches, table_exists, write_batch
 
@@ -202,14 +203,18 @@ STATE_SCHEMA = T.StructType(
 
 def reconcile_sync_counts(obs: DataFrame, raw: DataFrame) -> DataFrame:
     """Per city: typed rows up to the cursor, distinct replicated ids, and all raw rows."""
+    work_root(obs.sparkSession)
     decoded = decode_raw(raw, keep=(), with_object_flag=True, fields=("id", "city"))
-    cursor = int(replication_cursor(raw.select("_data")).first()["cursor"])
-    typed = obs.filter(F.col("id") <= F.lit(cursor)).groupBy("city").agg(
-        F.count(F.lit(1)).alias("typed_rows")
-    )
+    replicated_id = F.when(F.col("_is_object"), F.col("id"))
+    # One pass over the replica gives both the counts and the cursor; it leaves one row a city.
     replica = decoded.groupBy("city").agg(
-        F.count_distinct(F.when(F.col("_is_object") & (F.col("id") > 0), F.col("id"))).alias("raw_ids"),
+        F.count_distinct(F.when(replicated_id > 0, replicated_id)).alias("raw_ids"),
         F.count(F.lit(1)).alias("raw_rows"),
+        F.max(replicated_id).alias("top"),
+    ).checkpoint()
+    cursor = replica.agg(F.coalesce(F.max("top"), F.lit(0))).first()[0]
+    typed = obs.filter(F.col("id") <= F.lit(cursor)).groupBy("city").agg(
+        F.count(F.lit(1)).alias("typed_rows")
     )
     joined = typed.join(replica, "city", "full_outer")
     return joined.select(

@@ -35,6 +35,29 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(batch_schema(schema)).parquet(path)
 
 
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write ``df`` as the whole content of ``table`` from ``version`` on.
+
+    A one-row pointer then names the new version. Even and odd versions have a
+    pointer each, so while one is replaced the other still names its version.
+    """
+    write_batch(df, f"{table}/versions", version)
+    pointer = df.sparkSession.createDataFrame([(int(version),)], "version bigint")
+    write_batch(pointer, f"{table}/newest", version % 2)
+
+
+def newest_version(spark: SparkSession, table: str) -> int | None:
+    """The number of the newest complete version of ``table``; None when it has none."""
+    if not table_exists(spark, f"{table}/newest"):
+        return None
+    pointers = spark.read.schema("version bigint").option("ignoreMissingFiles", True).parquet(f"{table}/newest")
+    return pointers.agg(F.max("version")).first()[0]
+
+
+def read_version(spark: SparkSession, table: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{table}/versions/batch_id={version}")
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty batch-partitioned table with ``schema`` when none exists."""
     if not table_exists(spark, path):

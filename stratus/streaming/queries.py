@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus.operators import current, ingest, loading, replication, telemetry
 from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RAW_DESTINATION_SCHEMA, RESPONSE_SCHEMA
-from stratus.sources.sinks import read_batches, table_exists, write_batch
+from stratus.sources.sinks import newest_version, read_batches, write_batch, write_version
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
@@ -61,13 +61,10 @@ def first_seen_requests(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["request_id"])
 
 
-def latest_version(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest micro-batch written to a versioned output."""
-    if not table_exists(spark, output):
-        return None
-    versions = spark.read.parquet(output)
-    top = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == F.lit(top)).drop("batch_id")
+def latest_version(spark: SparkSession, output: str) -> DataFrame | None:
+    """The rows of the newest micro-batch written to a versioned output; None before the first."""
+    version = newest_version(spark, output)
+    return None if version is None else spark.read.parquet(f"{output}/versions/batch_id={version}")
 
 
 def request_counts_stream(
@@ -93,7 +90,7 @@ def request_counts_stream(
     counts = firsts.groupBy("city", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, output, batch_id)
+        write_version(df, output, batch_id)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, available_now, interval)
 
@@ -127,7 +124,7 @@ def latency_histogram_stream(
             ]
         )
         hist = df.select(F.inline(rows), F.coalesce("sum_s", F.lit(0.0)).alias("sum_s"), "count")
-        write_batch(hist, output, batch_id)
+        write_version(hist, output, batch_id)
 
     return _run(totals.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, available_now, interval)
 

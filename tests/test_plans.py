@@ -1,7 +1,7 @@
 """Plan shapes: pushed filters, partial group limits, partition pruning, no Python."""
 
 from stratus.operators import raw as raw_ops
-from stratus.operators import typed, warehouse
+from stratus.operators import pairs, replication, typed, warehouse
 from stratus.sources.tables import read_observations, read_raw
 
 
@@ -65,3 +65,11 @@ def test_partition_counts_follow_size(spark, tables_small):
     assert partitions_for(obs) == floor
     assert partitions_for(obs, target_bytes=1024) > floor
     assert partitions_for(spark.createDataFrame([(1,)], "x int")) == floor
+
+
+def test_pairing_and_reconciling_read_their_input_once(spark, tables_small):
+    obs = read_observations(spark, tables_small)
+    # Only the window over the block summaries is left after the stored untraced rows.
+    assert plan(pairs.untraced_copies(obs)).count("Window [") == 1
+    counts = replication.reconcile_sync_counts(obs, read_raw(spark, tables_small))
+    assert "parse_json" not in plan(counts)

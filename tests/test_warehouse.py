@@ -42,7 +42,11 @@ def test_build_inventory_range_and_retention(spark, tmp_path):
     assert sorted(str(r.created_at) for r in kept_before) == ["2024-02-29 10:00:00", "2024-03-20 00:00:00", "2025-02-28 00:00:00"]
     kept = warehouse.apply_retention(spark, path, str(tmp_path / "r2"), "2025-02-28 10:00:00").collect()
     assert sorted(str(r.created_at) for r in kept) == ["2024-03-20 00:00:00", "2025-02-28 00:00:00"]
-    assert "yyyymm=202401" not in os.listdir(tmp_path / "r2") and "yyyymm=202402" not in os.listdir(tmp_path / "r2")
+    # Later months stay where they are; only survivors of the boundary month are written.
+    written = lambda run: {d for _, dirs, _ in os.walk(tmp_path / run) for d in dirs if d.startswith("yyyymm=")}
+    assert written("r1") == {"yyyymm=202402"} and written("r2") == set()
+    again = warehouse.apply_retention(spark, path, str(tmp_path / "r1"), "2025-03-20 00:00:00").collect()
+    assert [str(r.created_at) for r in again] == ["2025-02-28 00:00:00"]
 
 
 def test_latest_warehouse_row_prefers_untraced_at_equal_second(spark):
