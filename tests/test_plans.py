@@ -71,5 +71,7 @@ def test_pairing_and_reconciling_read_their_input_once(spark, tables_small):
     obs = read_observations(spark, tables_small)
     # Only the window over the block summaries is left after the stored untraced rows.
     assert plan(pairs.untraced_copies(obs)).count("Window [") == 1
-    counts = replication.reconcile_sync_counts(obs, read_raw(spark, tables_small))
-    assert "parse_json" not in plan(counts)
+    raw = read_raw(spark, tables_small)
+    read_decoded = raw_ops.decode_raw(raw, keep=(), fields=("id",))
+    counts = replication.reconcile_sync_counts(obs, raw)
+    assert "parsejson" in plan(read_decoded).lower() and "parsejson" not in plan(counts).lower()
