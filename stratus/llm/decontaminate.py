@@ -21,6 +21,8 @@ from stratus.llm.textbatch import Words, core_hashes, slices, utf8, windows
 WINDOW = 8
 #: Words of a window that must not be placeholders.
 LITERALS = 4
+#: Neighbouring words of a question that are a match however long the question is.
+RUN = 20
 UNITS = (
     "mm cm m km in ft yd mi mile miles inch inches foot feet yard yards meter meters metre metres "
     "mg g kg t oz lb lbs gram grams kilogram kilograms ton tons pound pounds ounce ounces "
@@ -98,8 +100,33 @@ def _template_windows(key: str, wanted=None, names: bool = True):
     return run
 
 
-def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
-    """Documents that hold at least ``share`` of a benchmark question's windows.
+def _settled(batches):
+    """For each alignment: the question's windows that hold, whether values changed, and the longest run of words."""
+    for batch in batches:
+        found = batch.column("windows")
+        first = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy())]
+        place, asked, given = pc.list_flatten(found).flatten()
+        place = place.to_numpy()
+        asked, given = (pc.list_flatten(c).to_numpy().reshape(-1, WINDOW) for c in (asked, given))
+        rows = []
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            slot = asked[a:b] != 0
+            values = set(zip(asked[a:b][slot].tolist(), given[a:b][slot].tolist(), strict=True))
+            if any(len({v[side] for v in values}) < len(values) for side in (0, 1)):
+                rows.append(([], False, 0))
+                continue
+            places = np.unique(place[a:b])
+            breaks = np.flatnonzero(np.diff(places) > WINDOW)
+            runs = places[np.r_[breaks, len(places) - 1]] - places[np.r_[0, breaks + 1]] + WINDOW
+            rows.append((places, any(q != d for q, d in values), int(runs.max())))
+        kinds = {"places": pa.list_(pa.int64()), "changed": pa.bool_(), "run": pa.int64()}
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())]
+        keys = ["doc_id", "item_id", "names"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), *columns], [*keys, *kinds])
+
+
+def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run: int = RUN) -> DataFrame:
+    """Documents that hold at least ``share`` of a benchmark question's windows, or ``run`` neighbouring words of it.
 
     ``benchmark`` has ``item_id, text``. Returns ``doc_id, item_id, coverage,
     changed``: the share of the question found, and whether values behind its
@@ -118,20 +145,16 @@ def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shar
     asked = items.select("item_id", "names", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     pairs = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
-    slots = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    aligned = pairs.groupBy("doc_id", "item_id", "names", "shift").agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values")
-    )
-    one_to_one = [F.size(F.array_distinct(F.col(f"values.{side}"))) == F.size("values") for side in ("item_slots", "slots")]
-    aligned = aligned.where(one_to_one[0] & one_to_one[1])
-    changed = F.exists("values", lambda x: x["item_slots"] != x["slots"])
+    aligned = pairs.groupBy("doc_id", "item_id", "names", "shift").agg(F.collect_list(F.struct("item_place", "item_slots", "slots")).alias("windows"))
+    aligned = aligned.mapInArrow(_settled, "doc_id long, item_id long, names boolean, places array<long>, changed boolean, run long")
     sizes = items.groupBy("item_id", "names").agg(F.count_distinct("place").alias("windows"))
-    matches = aligned.groupBy("doc_id", "item_id", "names").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max(changed).alias("changed")
+    matches = aligned.where(F.size("places") > 0).groupBy("doc_id", "item_id", "names").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max("changed").alias("changed"), F.max("run").alias("run")
     )
     matches = matches.join(sizes, ["item_id", "names"]).withColumn("coverage", F.col("matched") / F.col("windows"))
+    matches = matches.where((F.col("coverage") >= share) | (F.col("run") >= run))
     best = F.max(F.struct("coverage", "names", "changed")).alias("best")
-    return matches.where(F.col("coverage") >= share).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.coverage", "best.changed")
+    return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.coverage", "best.changed")
 
 
 def without_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:

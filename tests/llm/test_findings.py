@@ -62,3 +62,15 @@ def test_benchmark_questions(spark):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in leaked(spark, documents, benchmark).collect()) == [(0, 1, True), (4, 1, False), (7, 1, False)]
     assert sorted(r.doc_id for r in without_leaks(spark, documents, benchmark).collect()) == [1, 2, 3, 5, 6]
     assert leaked(spark, documents.limit(0), benchmark).count() == leaked(spark, documents, benchmark.limit(0)).count() == 0
+
+
+def test_long_quote_from_a_longer_question(spark):
+    # Made-up question of 59 words.
+    question = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 26] * 2 + "abcdefghijklmnopqrstuvwxyz"[i // 3] for i in range(59))
+    words = question.split()
+    texts = [" ".join(["so", *words[a:b], "and", "on"]) for a, b in [(10, 42), (0, 12)]]
+    documents = spark.createDataFrame([*enumerate(texts)], TEXT)
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = leaked(spark, documents, benchmark).collect()
+    assert [(r.doc_id, r.coverage, r.changed) for r in found] == [(0, 25 / 52, False)]
+    assert [r.doc_id for r in without_leaks(spark, documents, benchmark).collect()] == [1]
