@@ -3,8 +3,8 @@
 Texts and questions become templates: numbers, names within a sentence and units
 after a number turn into typed placeholders. Windows of eight template words are
 joined by hash. Where a document's windows match a question's in the same
-alignment, the values behind the placeholders must correspond one to one, or the
-match is a coincidence of form.
+alignment, equal values of the question must be equal in the document. Windows
+whose values are not are a coincidence of form and don't count.
 """
 
 from __future__ import annotations
@@ -101,28 +101,34 @@ def _template_windows(key: str, wanted=None, names: bool = True):
 
 
 def _settled(batches):
-    """For each alignment: the question's windows that hold, whether values changed, and the longest run of words."""
+    """For each alignment: the question's windows that hold, whether values changed, and the longest run of words.
+
+    A window does not hold if one of its values in the question stands for several in the document.
+    """
     for batch in batches:
         found = batch.column("windows")
         first = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy())]
         place, asked, given = pc.list_flatten(found).flatten()
         place = place.to_numpy()
         asked, given = (pc.list_flatten(c).to_numpy().reshape(-1, WINDOW) for c in (asked, given))
-        rows = []
-        for a, b in zip(first[:-1], first[1:], strict=True):
+        kept, rows = [], []
+        for row, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
             slot = asked[a:b] != 0
-            values = set(zip(asked[a:b][slot].tolist(), given[a:b][slot].tolist(), strict=True))
-            if any(len({v[side] for v in values}) < len(values) for side in (0, 1)):
-                rows.append(([], False, 0))
+            values = np.unique(np.c_[asked[a:b][slot], given[a:b][slot]], axis=0)
+            value, count = np.unique(values[:, 0], return_counts=True)
+            holds = ~np.isin(asked[a:b], value[count > 1]).any(axis=1)
+            if not holds.any():
                 continue
-            places = np.unique(place[a:b])
+            places = np.unique(place[a:b][holds])
             breaks = np.flatnonzero(np.diff(places) > WINDOW)
             runs = places[np.r_[breaks, len(places) - 1]] - places[np.r_[0, breaks + 1]] + WINDOW
-            rows.append((places, any(q != d for q, d in values), int(runs.max())))
+            changed = bool((asked[a:b] != given[a:b])[slot].any())
+            kept.append(row)
+            rows.append((places, changed, int(runs.max())))
         kinds = {"places": pa.list_(pa.int64()), "changed": pa.bool_(), "run": pa.int64()}
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())]
         keys = ["doc_id", "item_id", "names"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), *columns], [*keys, *kinds])
+        yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(kept, pa.int64())) for k in keys), *columns], [*keys, *kinds])
 
 
 def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run: int = RUN) -> DataFrame:
@@ -148,7 +154,7 @@ def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shar
     aligned = pairs.groupBy("doc_id", "item_id", "names", "shift").agg(F.collect_list(F.struct("item_place", "item_slots", "slots")).alias("windows"))
     aligned = aligned.mapInArrow(_settled, "doc_id long, item_id long, names boolean, places array<long>, changed boolean, run long")
     sizes = items.groupBy("item_id", "names").agg(F.count_distinct("place").alias("windows"))
-    matches = aligned.where(F.size("places") > 0).groupBy("doc_id", "item_id", "names").agg(
+    matches = aligned.groupBy("doc_id", "item_id", "names").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max("changed").alias("changed"), F.max("run").alias("run")
     )
     matches = matches.join(sizes, ["item_id", "names"]).withColumn("coverage", F.col("matched") / F.col("windows"))

@@ -74,3 +74,11 @@ def test_long_quote_from_a_longer_question(spark):
     found = leaked(spark, documents, benchmark).collect()
     assert [(r.doc_id, r.coverage, r.changed) for r in found] == [(0, 25 / 52, False)]
     assert [r.doc_id for r in without_leaks(spark, documents, benchmark).collect()] == [1]
+
+
+def test_changed_values_may_repeat(spark):
+    question = "Our farmer has 12 apples in the old barn and gives 5 apples to his neighbour before the rain comes"
+    texts = [question.replace("12", "5"), question.replace("12", "8").replace("5", "8")]
+    documents = spark.createDataFrame([*enumerate(texts)], TEXT)
+    found = leaked(spark, documents, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.coverage, r.changed) for r in found) == [(0, 1, True), (1, 1, True)]
