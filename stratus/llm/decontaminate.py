@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.shared import Workspace, bit_filter, may_hold
-from stratus.llm.textbatch import Words, core_hashes, slices, utf8, windows
+from stratus.llm.textbatch import Words, core_hashes, mixed, slices, utf8, windows
 
 WINDOW = 8
 #: Words of a window that must not be placeholders.
@@ -72,30 +72,88 @@ def templates(words: Words, lowered: Words, names: bool = True) -> tuple[np.ndar
     return template, value
 
 
-def _template_windows(key: str, wanted=None, names: bool = True):
-    """Rows ``key, place, window, slots``: hashes of the windows, with the values behind placeholders."""
+def _windows(template: np.ndarray, value: np.ndarray, first: np.ndarray, size: int, verbatim: bool):
+    """Place, owner, hash and slots of the windows of ``size`` words that lie in one text and can be matched.
+
+    Templates need enough words that aren't placeholders; ``verbatim`` windows
+    take the original words, so they have no placeholders.
+    """
+    hashes = windows(value if verbatim else template, size)
+    if verbatim or size < WINDOW:
+        hashes = mixed(hashes + np.uint64(2 * size + verbatim))
+    place = np.arange(len(hashes))
+    owner = np.searchsorted(first, place, "right") - 1
+    good = place + size <= first[owner + 1]
+    if not verbatim:
+        literal = np.r_[0, np.cumsum(template > UNIT)]
+        good &= literal[place + size] - literal[place] >= LITERALS
+
+    def slots(place: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(place), WINDOW), np.uint64)
+        if not verbatim:
+            around = place[:, None] + np.arange(size)
+            found[:, :size] = np.where(template[around] <= UNIT, value[around], 0)
+        return found.view(np.int64)
+
+    return place[good], owner[good], hashes[good], slots
+
+
+def _slices_of(batch: pa.RecordBatch, names: bool = True):
+    """First document, words and their templates and values, for each slice of a batch."""
+    data, offsets = utf8(batch.column("text"))
+    low, low_offsets = utf8(pc.utf8_lower(batch.column("text")))
+    for a, b in slices(offsets):
+        words = Words(data, offsets[a : b + 1])
+        yield a, words, *templates(words, Words(low, low_offsets[a : b + 1]), names)
+
+
+def _rows(key: str, keys: np.ndarray, place: np.ndarray, hashes: np.ndarray, slots: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32), slots.ravel())
+    columns = [pa.array(keys.astype(np.int64)), pa.array(place.astype(np.int64)), pa.array(hashes.view(np.int64)), lists]
+    return pa.RecordBatch.from_arrays([*columns, *map(pa.array, more.values())], [key, "place", "window", "slots", *more])
+
+
+def _question_windows(names: bool):
+    """Rows ``item_id, place, window, slots, size, verbatim``: at least one for every question that has words.
+
+    A question shorter than a window is one window. Where placeholders dominate
+    all of a question, its windows have the original words.
+    """
+
+    def run(batches):
+        for batch in batches:
+            keys = batch.column("item_id").to_numpy(zero_copy_only=False)
+            for a, words, template, value in _slices_of(batch, names):
+                lengths = np.diff(words.first)
+                open_ones = lengths > 0
+                for verbatim in (False, True):
+                    for size in range(WINDOW, 0, -1):
+                        place, owner, hashes, slots = _windows(template, value, words.first, size, verbatim)
+                        mine = open_ones[owner] & (np.minimum(lengths[owner], WINDOW) == size)
+                        place, owner = place[mine], owner[mine]
+                        kind = {"size": np.full(len(place), size, np.int64), "verbatim": np.full(len(place), verbatim)}
+                        yield _rows("item_id", keys[a + owner], place - words.first[owner], hashes[mine], slots(place), **kind)
+                        open_ones[owner] = False
+
+    return run
+
+
+def _document_windows(wanted, kinds: list[tuple[int, bool]]):
+    """Rows ``doc_id, place, window, slots`` of the windows that a question may have, of each size and kind in ``kinds``."""
 
     def run(batches):
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            low, low_offsets = utf8(pc.utf8_lower(batch.column("text")))
-            keys = batch.column(key).to_numpy(zero_copy_only=False)
-            for a, b in slices(offsets):
-                words = Words(data, offsets[a : b + 1])
-                template, value = templates(words, Words(low, low_offsets[a : b + 1]), names)
-                hashes = windows(template, WINDOW)
-                place = np.arange(len(hashes))
-                owner = np.searchsorted(words.first, place, "right") - 1
-                literal = np.r_[0, np.cumsum(template > UNIT)]
-                good = (place + WINDOW <= words.first[owner + 1]) & (literal[place + WINDOW] - literal[place] >= LITERALS)
-                if wanted is not None:
-                    good &= may_hold(wanted.value, hashes)
-                place = place[good]
-                around = place[:, None] + np.arange(WINDOW)
-                slots = np.where(template[around] <= UNIT, value[around], 0).astype(np.uint64).view(np.int64)
-                lists = pa.ListArray.from_arrays(np.arange(0, len(place) * WINDOW + 1, WINDOW, dtype=np.int32), slots.ravel())
-                columns = [keys[a + owner[good]], place - words.first[owner[good]], hashes[good].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in columns), lists], [key, "place", "window", "slots"])
+            keys = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for a, words, template, value in _slices_of(batch):
+                for size, verbatim in kinds:
+                    place, owner, hashes, slots = _windows(template, value, words.first, size, verbatim)
+                    mine = may_hold(wanted.value, hashes)
+                    place, owner, hashes = place[mine], owner[mine], hashes[mine]
+                    found = slots(place)
+                    if size < WINDOW:  # a whole question: once a text is enough for the same values
+                        once = np.unique(np.c_[owner, hashes.view(np.int64), found], axis=0, return_index=True)[1]
+                        place, owner, hashes, found = place[once], owner[once], hashes[once], found[once]
+                    yield _rows("doc_id", keys[a + owner], place - words.first[owner], hashes, found)
 
     return run
 
@@ -136,29 +194,33 @@ def leaked(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shar
 
     ``benchmark`` has ``item_id, text``. Returns ``doc_id, item_id, coverage,
     changed``: the share of the question found, and whether values behind its
-    placeholders differ. Clean documents have no row. Null and empty texts, and
-    questions shorter than a window, match nothing; other columns are ignored.
+    placeholders differ. Clean documents have no row. Questions shorter than a
+    window, and those that are mostly numbers, names and units, must be there as a
+    whole. Null and empty texts match nothing; other columns are ignored.
     """
     work = Workspace(spark, "decontaminate")
     schema = "{} long, place long, window long, slots array<long>"
+    of_items = f"{schema.format('item_id')}, size long, verbatim boolean"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     # Texts all in capitals or all in small letters show no names: they meet the questions' windows without names.
-    either = [items.mapInArrow(_template_windows("item_id", names=n), schema.format("item_id")).withColumn("names", F.lit(n)) for n in (True, False)]
+    either = [items.mapInArrow(_question_windows(n), of_items).withColumn("names", F.lit(n)) for n in (True, False)]
     items = work.store(either[0].union(either[1]))
+    kinds = [tuple(k) for k in items.select("size", "verbatim").distinct().collect()]
     wanted = spark.sparkContext.broadcast(bit_filter(items, "window"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_template_windows("doc_id", wanted), schema.format("doc_id"))
+    found = texts.mapInArrow(_document_windows(wanted, kinds), schema.format("doc_id"))
     asked = items.select("item_id", "names", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     pairs = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
     aligned = pairs.groupBy("doc_id", "item_id", "names", "shift").agg(F.collect_list(F.struct("item_place", "item_slots", "slots")).alias("windows"))
     aligned = aligned.mapInArrow(_settled, "doc_id long, item_id long, names boolean, places array<long>, changed boolean, run long")
-    sizes = items.groupBy("item_id", "names").agg(F.count_distinct("place").alias("windows"))
+    sizes = items.groupBy("item_id", "names").agg(F.count_distinct("place").alias("windows"), F.max("verbatim").alias("verbatim"))
     matches = aligned.groupBy("doc_id", "item_id", "names").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max("changed").alias("changed"), F.max("run").alias("run")
     )
     matches = matches.join(sizes, ["item_id", "names"]).withColumn("coverage", F.col("matched") / F.col("windows"))
-    matches = matches.where((F.col("coverage") >= share) | (F.col("run") >= run))
+    least = F.when(F.col("verbatim"), 1.0).otherwise(share)
+    matches = matches.where((F.col("coverage") >= least) | (F.col("run") >= run))
     best = F.max(F.struct("coverage", "names", "changed")).alias("best")
     return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.coverage", "best.changed")
 

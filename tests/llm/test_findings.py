@@ -82,3 +82,12 @@ def test_changed_values_may_repeat(spark):
     documents = spark.createDataFrame([*enumerate(texts)], TEXT)
     found = leaked(spark, documents, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.coverage, r.changed) for r in found) == [(0, 1, True), (1, 1, True)]
+
+
+def test_questions_without_a_usable_window(spark):
+    questions = ["What is the capital of France?", "Who is Tom?", "Add 1 2 3 4 5 6 7 8 and 9", "", None]
+    texts = ["He asked: what is the capital of France? Paris.", "Then what is the capital of Spain?", "So who is Tom? Nobody knows.", "So who is Ann?",
+             "Now add 1 2 3 4 5 6 7 8 and 9 to it", "Now add 1 2 3 4 5 6 7 8 and 7 to it", "WHAT IS THE CAPITAL OF FRANCE", "What is the capital", "", None]
+    documents = spark.createDataFrame([*enumerate(texts)], TEXT)
+    found = leaked(spark, documents, spark.createDataFrame([*enumerate(questions)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 0, True), (2, 1, False), (4, 2, False), (6, 0, False)]
