@@ -4,7 +4,8 @@ Shards hold nothing but ids, little-endian and in ascending key order, so a
 trainer can map them into memory. The index finds any document in constant time:
 a key's hash names a bucket, a minimal perfect hash gives the key a slot there,
 and the slot holds the document's shard, offset and length beside a fingerprint
-that tells stored keys from others.
+that tells stored keys from others. A key stored several times has one slot with
+all its places.
 
 Workers write shards straight to the shared folder. A retried task writes a new
 file; only files named in the entries table, which Spark commits as a whole,
@@ -36,7 +37,7 @@ SHARD_BYTES = 128 << 20
 
 ENTRIES = "doc_id long, shard int, offset long, n_tokens long, file string"
 PLACES = "doc_id long, shard int, offset long, n_tokens long"
-INDEX = "bucket int, sizes array<long>, bits binary, fingerprints binary, shards binary, offsets binary, lengths binary"
+INDEX = "bucket int, sizes array<long>, bits binary, fingerprints binary, ends binary, shards binary, offsets binary, lengths binary"
 
 
 class LevelHash:
@@ -130,14 +131,16 @@ def _write_shards(folder: str, tokenizer: str, end_id: int, width: int):
 
 
 def _index_bucket(group: pa.Table) -> pa.Table:
-    keys = group["key"].to_numpy().view(np.uint64)
+    keys, which = np.unique(group["key"].to_numpy().view(np.uint64), return_inverse=True)
     hashed = LevelHash.of(keys)
-    order = np.argsort(hashed.slots(keys))
+    slots = hashed.slots(keys)
+    order = np.lexsort((group["offset"].to_numpy(), group["shard"].to_numpy(), slots[which]))
+    ends = np.cumsum(np.bincount(slots[which], minlength=len(keys)))
     column = lambda name, kind: group[name].to_numpy()[order].astype(kind).tobytes()
-    values = [group["bucket"][0].as_py(), hashed.sizes, hashed.words.tobytes(), _fingerprints(keys[order]).tobytes()]
-    values += [column("shard", "<i4"), column("offset", "<i8"), column("n_tokens", "<i8")]
-    names = ["bucket", "sizes", "bits", "fingerprints", "shards", "offsets", "lengths"]
-    kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 5]
+    values = [group["bucket"][0].as_py(), hashed.sizes, hashed.words.tobytes(), _fingerprints(keys[np.argsort(slots)]).tobytes()]
+    values += [ends.astype("<i8").tobytes(), column("shard", "<i4"), column("offset", "<i8"), column("n_tokens", "<i8")]
+    names = ["bucket", "sizes", "bits", "fingerprints", "ends", "shards", "offsets", "lengths"]
+    kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 6]
     return pa.table({n: pa.array([v], k) for n, v, k in zip(names, values, kinds, strict=True)})
 
 
@@ -145,15 +148,18 @@ def _find(wanted: pa.Table, index: pa.Table) -> pa.Table:
     if not len(index) or not len(wanted):
         return pa.table({"doc_id": pa.array([], pa.int64()), "shard": pa.array([], pa.int32()), "offset": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64())})
     row = index.to_pylist()[0]
-    keys = wanted["key"].to_numpy().view(np.uint64)
+    keys, asked = np.unique(wanted["key"].to_numpy().view(np.uint64), return_index=True)
     slots = LevelHash(row["sizes"], np.frombuffer(row["bits"], np.uint64)).slots(keys)
     stored = (slots >= 0) & (np.frombuffer(row["fingerprints"], np.uint32)[slots] == _fingerprints(keys))
-    slots = slots[stored]
+    slots, asked = slots[stored], asked[stored]
+    ends = np.r_[0, np.frombuffer(row["ends"], "<i8")]
+    count = ends[slots + 1] - ends[slots]
+    places = np.arange(count.sum()) + np.repeat(ends[slots] - (np.cumsum(count) - count), count)
     return pa.table({
-        "doc_id": wanted["doc_id"].to_numpy()[stored],
-        "shard": np.frombuffer(row["shards"], "<i4")[slots],
-        "offset": np.frombuffer(row["offsets"], "<i8")[slots],
-        "n_tokens": np.frombuffer(row["lengths"], "<i8")[slots],
+        "doc_id": wanted["doc_id"].take(pa.array(np.repeat(asked, count))),
+        "shard": np.frombuffer(row["shards"], "<i4")[places],
+        "offset": np.frombuffer(row["offsets"], "<i8")[places],
+        "n_tokens": np.frombuffer(row["lengths"], "<i8")[places],
     })
 
 
@@ -189,12 +195,13 @@ class TokenStore:
         """Encode every text, end it with ``end_id``, and store the ids in ascending ``doc_id`` order.
 
         ``width`` is the bytes of an id: 2 hold a vocabulary of up to 65,536. A
-        null text counts as empty and has the end id alone. Keys must be unique.
+        null text counts as empty and has the end id alone. Every row is stored:
+        rows may share a ``doc_id``, and those without one share the null key.
         """
         work = Workspace(spark, "token-store")
         folder = f"{work.folder}/shards"
         texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        texts = texts.repartitionByRange(partitions_for(texts, SHARD_BYTES), "doc_id").sortWithinPartitions("doc_id")
+        texts = texts.repartitionByRange(partitions_for(texts, SHARD_BYTES), "doc_id").sortWithinPartitions("doc_id", "text")
         entries = work.store(texts.mapInArrow(_write_shards(folder, tokenizer, end_id, width), ENTRIES))
         buckets = entries.count() // BUCKET_KEYS + 1
         keyed = cls._keyed(entries, buckets).select("bucket", "key", "shard", "offset", "n_tokens")
@@ -207,7 +214,7 @@ class TokenStore:
         return rows.withColumns({"key": key, "bucket": F.pmod(key, F.lit(buckets)).cast("int")})
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """``doc_id, shard, offset, n_tokens`` of the stored ones among distinct keys ``doc_id``."""
+        """``doc_id, shard, offset, n_tokens`` of every stored row whose key is among ``keys``; null finds rows without a key."""
         wanted = self._keyed(keys.select(F.col("doc_id").cast("long").alias("doc_id")), self.buckets)
         return wanted.groupBy("bucket").cogroup(self.index.groupBy("bucket")).applyInArrow(_find, PLACES)
 

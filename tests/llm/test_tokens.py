@@ -66,6 +66,20 @@ def test_store_finds_every_document(spark):
     assert TokenStore.write(spark, table.limit(0), TOKENIZER).read(table).count() == 0
 
 
+def test_store_keeps_rows_that_share_a_key(spark):
+    rows = [(1, "one"), (2, "two words"), (2, "two words"), (2, "and two other words"), (None, "no key"), (None, None), (3, "three")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    store = TokenStore.write(spark, table, TOKENIZER)
+    tokenizer = tokenizers.Tokenizer.from_file(TOKENIZER)
+    start, want = 0, []
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] or 0, r[1] or "")):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        want.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, store.read(table).collect()), key=lambda r: r[1]) == want
+    assert store.find(table.where("doc_id = 2")).count() == 3 and store.find(table.where("doc_id is null")).count() == 2
+
+
 def test_hash_is_minimal_and_perfect():
     for size in (0, 1, 2, 1000, 50_000):
         keys = np.random.default_rng(size).integers(0, 2**63, size, dtype=np.uint64)
