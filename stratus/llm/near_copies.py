@@ -259,7 +259,18 @@ def near_copy_groups(
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, words: int = 5, num: int = 80, den: int = 100) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns."""
-    groups = near_copy_groups(spark, documents, words, num, den)
-    copies = Workspace(spark, "copies").store(groups.where("doc_id != component_id").select("doc_id"))
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
+
+    Ids may repeat or be missing: of rows with the same id one stays, and a row
+    without an id stays only if its group has none with one.
+    """
+    work = Workspace(spark, "copies")
+    # Stored, as a row's number may change when its plan runs again.
+    rows = work.store(documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*documents.columns).alias("document")))
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    groups = near_copy_groups(spark, texts, words, num, den).select(F.col("doc_id").alias("row"), "component_id")
+    groups = work.store(groups.join(rows.select("row", "document.doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = work.store(groups.select("row").join(kept, "row", "left_anti"))
+    return rows.join(copies, "row", "left_anti").select("document.*")

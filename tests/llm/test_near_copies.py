@@ -62,3 +62,10 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_row_of_a_group_stays_whatever_the_ids(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, first), (5, first), (None, first), (None, second), (None, second + " more"), (7, third), (7, "other text of a few words")]
+    kept = without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {(r.doc_id, r.text[:2]) for r in kept} == {(5, "a0"), (None, "b0"), (7, "c0"), (7, "ot")}
