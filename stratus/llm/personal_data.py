@@ -3,8 +3,8 @@
 Well-formed values are found by pattern. A conditional random field over word
 shapes then adds values written in other ways: phone numbers without a country
 code, addresses with ``(at)``, numbers grouped unusually. It only looks at runs
-of words that hold a digit, an ``@`` or a bracketed ``at`` or ``dot``, so prose
-without them is never marked.
+of words that hold a digit, an ``@`` or a bracketed ``at`` or ``dot``, and at the
+words that such a bracket stands between, so prose without them is never marked.
 """
 
 from __future__ import annotations
@@ -28,23 +28,37 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@(\[{]")
-_MARK = re.compile(r"[0-9@]|[(\[{](?:at|dot)[)\]}]")
+_MARK = re.compile(r"[0-9@]|[(\[{](?i:at|dot)[)\]}]")
+_JOINT = re.compile(r"[(\[{](?i:at|dot)[)\]}]")
+_JOINT_LAST = re.compile(r"[(\[{](?i:at|dot)[)\]}]$")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_AT = re.compile(r"[(\[{]at[)\]}]")
-_DOT = re.compile(r"[(\[{]dot[)\]}]")
+_AT = re.compile(r"[(\[{](?i:at)[)\]}]")
+_DOT = re.compile(r"[(\[{](?i:dot)[)\]}]")
 
 Span = tuple[str, int, int]
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Places of neighbouring words that each hold a digit, an ``@`` or a bracketed ``at`` or ``dot``."""
+    """Places of neighbouring words that each hold a digit, an ``@`` or a bracketed ``at`` or ``dot``.
+
+    A word that begins or ends with such a bracket brings the word on that side with it.
+    """
     run: list[tuple[int, int]] = []
+    before, joins = None, False
     for word in _WORD.finditer(text):
-        if _MARK.search(text, *word.span()):
-            run.append(word.span())
+        a, b = span = word.span()
+        if _MARK.search(text, a, b):
+            if not run and before and _JOINT.match(text, a, b):
+                run.append(before)
+            run.append(span)
+            joins = text[b - 1] in ")]}" and bool(_JOINT_LAST.search(text, a, b))
+        elif joins:
+            run.append(span)
+            joins = False
         elif run:
             yield run
             run = []
+        before = span
     if run:
         yield run
 
@@ -103,10 +117,10 @@ def labelled_examples(rows: int = 600, seed: int = 7) -> list[tuple[str, str]]:
     """
     forms = {
         "phone": ["(000) 000-0000", "000-000-0000", "000 000 0000", "0000 0000000", "000.000.0000", "+00 00 0000 0000", "00 00 00 00 00", "0000/0000000", "(0000) 000000", "+0 (000) 000-0000"],
-        "email": ["a(at)a.a", "a[at]a[dot]a", "a(at)a(dot)a", "a.a[at]a.a", "a00(at)a.a", "a00@a.a", "a.00@a0.a.a", "a@a"],
+        "email": ["a(at)a.a", "a[at]a[dot]a", "a(at)a(dot)a", "a.a[at]a.a", "a00(at)a.a", "a00@a.a", "a.00@a0.a.a", "a@a", "a [at] a [dot] a", "a (at) a.a", "a.a [at] a [dot] a [dot] a", "a00 (at) a (dot) a", "a[at] a [dot]a"],
         "card": ["0000 0000 0000 0000", "0000-0000-0000-0000", "0000000000000000", "0000.0000.0000.0000", "0000 000000 00000"],
         "ip": ["000.000.000.000", "00.00.00.000", "000.00.0.0:0000", "0.0.0.0"],
-        "": ["0", "00", "000", "0000", "00000", "0000-00-00", "00.00.0000", "00:00", "0.0", "0.0.0", "0,000.00", "$00.00", "00%", "0000-0000", "a00", "00a0a00a000a00a0", '"00a0a0000a0a00a0a00"', "a0a0a0a0a000a0a", "00 00", "0000 0000", "0 0 0", "0000, 0000", "00/00/0000", "000,000", "v0.0.0", "00000-0000", "@a", "00th", "000-00", "0000000"],
+        "": ["0", "00", "000", "0000", "00000", "0000-00-00", "00.00.0000", "00:00", "0.0", "0.0.0", "0,000.00", "$00.00", "00%", "0000-0000", "a00", "00a0a00a000a00a0", '"00a0a0000a0a00a0a00"', "a0a0a0a0a000a0a", "00 00", "0000 0000", "0 0 0", "0000, 0000", "00/00/0000", "000,000", "v0.0.0", "00000-0000", "@a", "00th", "000-00", "0000000", "a (at) 00:00", "a (at) 0.00", "a [at] a"],
     }
     chance = random.Random(seed)
     word = lambda: "".join(chance.choice("abcdefghilmnoprstuw") for _ in range(chance.randint(2, 6)))
@@ -184,7 +198,7 @@ def _plausible(text: str, span: Span) -> bool:
     value = text[span[1] : span[2]]
     digits = sum(c in "0123456789" for c in value)
     if span[0] == "email":
-        return bool(re.search(r"\w\W*(?:@|[(\[{]at[)\]}])\W*\w.*(?:\.|[(\[{]dot[)\]}])\W*\w", value, re.S))
+        return bool(re.search(r"\w\W*(?:@|[(\[{](?i:at)[)\]}])\W*\w.*(?:\.|[(\[{](?i:dot)[)\]}])\W*\w", value, re.S))
     if re.search(r"[^\W\d_]", value):
         return False
     low, high = {"phone": (7, 15), "card": (12, 19), "ip": (4, 12)}[span[0]]

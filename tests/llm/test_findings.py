@@ -22,6 +22,9 @@ def test_personal_data(spark):
         "on 2024-01-15 at 12:30 it cost $12.50, version 3.0, see [1] and (2).": [],
         "": [],
         "7" * 50_000 + " " + "1 " * 5_000 + "a" * 50_000 + "@": [],
+        "ask john [at] example [dot] com, or john(AT)example.org today": [("email", "john [at] example [dot] com"), ("email", "john(AT)example.org")],
+        "mail ann.lee (At) mail [DOT] example [dot] org now": [("email", "ann.lee (At) mail [DOT] example [dot] org")],
+        "we met (at) noon. Then we left [at] last.": [],
     }
     rows = spark.createDataFrame([*enumerate(cases), (99, None)], TEXT)
     field = personal_data.trained(spark.createDataFrame(personal_data.labelled_examples(), "text string, kind string"))
