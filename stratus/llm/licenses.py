@@ -3,7 +3,8 @@
 Every notice is cut into three-word shingles and thinned by winnowing; the
 fingerprints left form an inverted index. A text's shingles that are in the index
 name candidate notices and where they would begin. Each candidate is aligned word
-by word within a narrow band, so small edits and line breaks don't matter.
+by word within a narrow band, so small edits and line breaks don't matter. Only a
+licence's name and version must be there unbroken, as they tell licences apart.
 """
 
 from __future__ import annotations
@@ -33,21 +34,60 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("MIT-0", "Released under the MIT No Attribution License."),
+    *((f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1")),
+    *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.0", "1.1")),
 ]
 
+#: Names by which notices call a licence, without its version.
+TITLES = {
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License"],
+    "Apache": ["Apache License"],
+    "MPL": ["Mozilla Public License"],
+    "GPL": ["GNU General Public License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License"],
+    "AGPL": ["GNU Affero General Public License"],
+}
+for _family, _versions in {"GPL": ["1.0"], "LGPL": ["2.0", "2.1", "3.0"], "AGPL": ["3.0"]}.items():
+    for _title in TITLES[_family]:
+        NOTICES += [(f"{_family}-{v}", f"This work is licensed under the {_title}, version {v.removesuffix('.0')}.") for v in _versions]
+for _family in ("GPL", "LGPL", "AGPL"):
+    NOTICES += [(_family, f"This work is licensed under the {_title}.") for _title in TITLES[_family]]
+for _terms, _words in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    TITLES[f"CC-{_terms}"] = [f"CC {_terms}", f"Creative Commons {_words}"]
+    for _version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+        NOTICES.append((f"CC-{_terms}-{_version}", f"Licensed under CC {_terms} {_version}."))
+        NOTICES.append((f"CC-{_terms}-{_version}", f"This work is licensed under a Creative Commons {_words} {_version} International License"))
+
+
+def _hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return core_hashes(data, Words(data, np.array([0, len(data)])).start)
+
+
+def spellings(licence: str, notice: str) -> list[np.ndarray]:
+    """Ways to write the name and version that a notice has, longest first; none if it names no licence."""
+    family, _, version = licence.rpartition("-") if "." in licence else (licence, "", "")
+    titles = [t for t in TITLES.get(family, ()) if t in notice]
+    numbers = {version, version.removesuffix(".0")}
+    versions = [f"{v}{n}" for n in numbers for v in ("", "version ", "v", "v. ")] if version else [""]
+    found = [_hashes(f"{t} {short} {v}") for t in titles for short in ("", f"({family})") for v in versions]
+    return sorted(found, key=len, reverse=True)
+
 
 class NoticeIndex:
     """Fingerprints of the notices, sorted, each with its notice and word position."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.names, self.words, entries = [n for n, _ in notices], [], set()
+        self.spellings = [spellings(*n) for n in notices]
         for number, (_, text) in enumerate(notices):
-            data = np.frombuffer(text.encode(), np.uint8)
-            words = core_hashes(data, Words(data, np.array([0, len(data)])).start)
+            words = _hashes(text)
             self.words.append(words)
             found = windows(words, SHINGLE)
             for i in range(max(1, len(found) - WINNOW + 1)):
@@ -55,6 +95,19 @@ class NoticeIndex:
                 entries.add((int(found[place]), number, place))
         self.prints, self.notice, self.place = (np.array(c, k) for c, k in zip(zip(*sorted(entries), strict=True), (np.uint64, int, int), strict=True))
 
+    def named(self, number: int, text: np.ndarray, start: int) -> tuple[int, int] | None:
+        """Length and last word of the licence's name near ``start``; zeros if the notice has none, None if the text lacks it."""
+        if not self.spellings[number]:
+            return 0, 0
+        slack = 1 + len(self.words[number]) // 8
+        low = max(0, start - slack)
+        part = text[low : start + len(self.words[number]) + slack]
+        for name in self.spellings[number]:
+            for at in np.flatnonzero(part[: len(part) - len(name) + 1] == name[0]).tolist() if len(name) <= len(part) else ():
+                if np.array_equal(part[at : at + len(name)], name):
+                    return len(name), low + at + len(name) - 1
+        return None
+
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
         """Notices and the words where they would begin, from the fingerprints among a text's shingles."""
         found = windows(hashes, SHINGLE)
@@ -100,16 +153,19 @@ def _index() -> NoticeIndex:
 
 
 def _notices_of(words: np.ndarray, index: NoticeIndex) -> list[tuple[int, float, int, int]]:
-    """Notices found in one text, the best one where several overlap: number, coverage, first and last word."""
+    """Notices found in one text, the one with the fullest name where several overlap: number, coverage, first and last word."""
     found = []
     for number, start in index.candidates(words):
+        name = index.named(number, words, start)
+        if name is None:
+            continue
         count, first, last = aligned(index.words[number], words, start)
         coverage = count / len(index.words[number])
         if coverage >= LEAST_COVERAGE:
-            found.append((coverage, count, -number, first, last))
+            found.append((name[0], coverage, count, -number, first, max(last, name[1])))
     kept: list[tuple[int, float, int, int]] = []
     taken: set[int] = set()
-    for coverage, _, number, first, last in sorted(found, reverse=True):
+    for _, coverage, _, number, first, last in sorted(found, reverse=True):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
             kept.append((-number, coverage, first, last))

@@ -94,3 +94,19 @@ def test_questions_without_a_usable_window(spark):
     documents = spark.createDataFrame([*enumerate(texts)], TEXT)
     found = leaked(spark, documents, spark.createDataFrame([*enumerate(questions)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 0, True), (2, 1, False), (4, 2, False), (6, 0, False)]
+
+
+def test_licences_with_similar_names(spark):
+    work = "This work is licensed under"
+    texts = {
+        f"{work} the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        f"{work} the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        f"{work} the GNU General Public License, version 3.": "GPL-3.0",
+        f"{work} the GNU General Public License (GPL) v2.0": "GPL-2.0",
+        f"{work} the GNU General Public License.": "GPL",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under CC BY-ND 3.0.": "CC-BY-ND-3.0",
+    }
+    found = licenses.license_notices(spark.createDataFrame([*enumerate(texts)], TEXT)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [*enumerate(texts.values())]
