@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, decontaminate, licenses, near_copies, personal_data, quality, sharding, urls
+from stratus.llm import bpe, decontaminate, licenses, near_copies, personal_data, quality, shared_passages, sharding, urls
 from stratus.llm.token_store import TokenStore
 
 #: Pages to take or leave whatever their host's reputation.
@@ -74,3 +74,9 @@ def pages_job(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in every document, with its coverage and place."""
     return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+def shared_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document other documents have before it, in passages of 13 words or more."""
+    found = shared_passages.without_shared_passages(spark, _table(spark, folder, "documents"), words=13)
+    return found.drop("kept")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.shared import Workspace, bit_filter, components, may_hold
+from stratus.llm.shared import Workspace, bit_filter, components, joined_batches, may_hold
 from stratus.llm.textbatch import Words, mixed, shingles, slices, utf8
 
 #: Rows of one group that a task compares at once; a larger group is compared block by block.
@@ -104,24 +104,7 @@ def _set_parities(size: int, num: int, den: int):
                         [pa.array(found.view(np.int64)), pa.array(np.full(len(found), key))], ["parity", "set_key"]
                     )
 
-    return _joined(run)
-
-
-def _joined(run, rows: int = 50_000):
-    """Hand small record batches on together."""
-
-    def joined(batches):
-        held, count = [], 0
-        for batch in run(batches):
-            held.append(batch)
-            count += batch.num_rows
-            if count >= rows:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, count = [], 0
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-    return joined
+    return joined_batches(run)
 
 
 def _wanted_sets(size: int, wanted):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,23 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
+def joined_batches(run, rows: int = 50_000):
+    """Hand small record batches on together."""
+
+    def joined(batches):
+        held, count = [], 0
+        for batch in run(batches):
+            held.append(batch)
+            count += batch.num_rows
+            if count >= rows:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, count = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    return joined
+
+
 FILTER_BITS = 1 << 26
 
 

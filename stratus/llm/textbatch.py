@@ -8,6 +8,7 @@ follows its longest single document, not its batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
 
+#: Longer runs are named by a digest: regular long runs can share a polynomial hash.
+POLYNOMIAL_RUN = 128
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over a 64-bit value (one bijective finaliser)."""
@@ -43,11 +47,17 @@ def _table(base: np.uint64, size: int) -> np.ndarray:
 
 
 def sums_by_power(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each run ``values[starts[i]:starts[i+1]]``, whatever its place."""
+    """A hash of each run ``values[starts[i]:starts[i+1]]``, whatever its place; zeros at its end don't count."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = np.add.reduceat(values * _table(_BASE, len(values))[: len(values)], starts)
-    return sums * _table(_INVERSE, len(values))[starts]
+    sums *= _table(_INVERSE, len(values))[starts]
+    ends = np.r_[starts[1:], len(values)]
+    for i in np.flatnonzero(ends - starts > POLYNOMIAL_RUN).tolist():
+        run = np.trim_zeros(values[starts[i] : ends[i]], "b")
+        if len(run) > POLYNOMIAL_RUN:
+            sums[i] = int.from_bytes(hashlib.blake2b(run.tobytes(), digest_size=8).digest(), "little")
+    return sums
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,10 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import tokenizers
 
 from stratus.llm import bpe
+from stratus.llm.textbatch import Words, utf8
 from stratus.llm.token_store import LevelHash, TokenStore
 from stratus.llm.tokens import PATTERN, Encoder
 
@@ -37,6 +39,20 @@ def test_random_texts_encode_as_in_the_library():
         assert merges.decode(ids) == text.encode()
 
 
+def test_regular_long_words_keep_ids_of_their_own():
+    """Such a pair shares every hash that is a polynomial modulo a power of two."""
+    turn = str.maketrans("ab", "ba")
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(turn)
+    other, known = word.translate(turn), reference()
+    found = Encoder(bpe.merges(RANKS).encode)([word, other, f"{word} {other}"])
+    assert [f.tolist() for f in found] == [known.encode_ordinary(t) for t in (word, other, f"{word} {other}")]
+    data, offsets = utf8(pa.array([word, other, word + "\n" * 300]))
+    hashes = Words(data, offsets).hashes()
+    assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
+
+
 def test_round_trips(spark):
     known = reference()
     rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(ODD)], "doc_id long, text string, n_tokens int")
