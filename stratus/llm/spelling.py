@@ -32,9 +32,9 @@ for _i, _letters in enumerate(LEVELS):
 
 RUNS = "a-zÀ-ÿ"
 #: A task hands its counts on when it holds so many words; below one upper node lie at most so many.
-HELD_WORDS, NODE_WORDS = 500_000, 50_000
-#: Ranges of the trie so short are compared at once; letters compared at once.
-LEAF_WORDS, COMPARED_BYTES = 8, 1 << 25
+HELD_WORDS, NODE_WORDS = 500_000, 8_000
+#: Ranges of the trie so short are compared at once; pairs and letters compared at once.
+LEAF_WORDS, HELD_PAIRS, COMPARED_BYTES = 8, 1 << 20, 1 << 25
 
 _PAIRS = "word string, near string, near_n long"
 
@@ -109,24 +109,39 @@ def _by_depth(batches):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), depth, np.int32)), pa.array(keys, pa.binary())], ["depth", "node"])
 
 
-def one_letter_apart(shorter: list[bytes], longer: list[bytes]) -> np.ndarray:
-    """For pairs of words of equal length, or with one letter more in the second: whether one letter is all that differs."""
-    near = np.zeros(len(shorter), bool)
-    size = np.array([len(w) for w in longer], np.int64)
-    order, first = np.argsort(size, kind="stable"), 0
-    while first < len(order):
-        # Words of up to twice the shortest length, as many as the memory allows.
-        width = 2 * int(size[order[first]]) + 1
-        last = min(first + max(1, COMPARED_BYTES // width), int(np.searchsorted(size[order], width)))
-        rows = order[first:last]
-        a, b = (np.array([words[i] for i in rows], f"S{width}").view(np.uint8).reshape(-1, width) for words in (shorter, longer))
-        differ = a != b
-        begin = differ.argmax(axis=1)[:, None]
-        shifted = (a[:, :-1] != b[:, 1:]) & (np.arange(width - 1) >= begin)
-        same_length = np.array([len(shorter[i]) for i in rows]) == size[rows]
-        near[rows] = np.where(same_length, differ.sum(axis=1) == 1, ~shifted.any(axis=1))
-        first = last
-    return near
+class Spellings:
+    """Words of a task, for comparing many pairs by letter."""
+
+    def __init__(self, words: list[bytes], end: int):
+        self.words = words
+        self.size = np.array([len(w) for w in words], np.int64)
+        # The first and last few letters as numbers.
+        self.head, self.tail = (np.frombuffer(b"".join(w.ljust(8) for w in part), np.uint64) for part in ([w[:end] for w in words], [w[len(w) - end :] for w in words]))
+
+    def letters(self, places: np.ndarray, width: int) -> np.ndarray:
+        used, back = np.unique(places, return_inverse=True)
+        return np.array([self.words[i] for i in used.tolist()], f"S{width}").view(np.uint8).reshape(-1, width)[back]
+
+
+def one_letter_apart(shorter: Spellings, a: np.ndarray, longer: Spellings, b: np.ndarray) -> np.ndarray:
+    """The pairs of word ``a[i]`` and ``b[i]``, as long or with one letter more, that differ in one letter; as places in ``a``.
+
+    Both sides' ends must have at most half the letters of any word: one change leaves one end as it was.
+    """
+    open_ = np.flatnonzero((shorter.head[a] == longer.head[b]) | (shorter.tail[a] == longer.tail[b]))
+    widths = 1 << np.ceil(np.log2(longer.size[b[open_]] + 1)).astype(np.int64)
+    found = []
+    for width in np.unique(widths).tolist():
+        alike, step = open_[widths == width], max(1, COMPARED_BYTES // width)
+        for first in range(0, len(alike), step):
+            rows = alike[first : first + step]
+            one, two = shorter.letters(a[rows], width), longer.letters(b[rows], width)
+            differ = one != two
+            begin = differ.argmax(axis=1)[:, None]
+            shifted = (one[:, :-1] != two[:, 1:]) & (np.arange(width - 1) >= begin)
+            same_length = shorter.size[a[rows]] == longer.size[b[rows]]
+            found.append(rows[np.where(same_length, differ.sum(axis=1) == 1, ~shifted.any(axis=1))])
+    return np.concatenate(found) if found else open_
 
 
 def _candidates(words: np.ndarray, order: np.ndarray, asked: np.ndarray, more: np.ndarray, fewer: np.ndarray, depth: int):
@@ -163,20 +178,22 @@ def _near_words(depth: int):
             counts = letter_counts(names)
             more, fewer = (searches[c].to_numpy() for c in ("more", "fewer"))
             ids, asked_ids = below["id"].to_numpy(), searches["id"].to_numpy()
-            sizes, asked_sizes = (np.array([len(w) for w in x]) for x in (names, asked))
+            end = min(8, min(map(len, names)) // 2, min(map(len, asked)) // 2)
+            names, asked = Spellings(names, end), Spellings(asked, end)
             held, pairs = 0, []
 
             def settle():
                 i, j = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                near = one_letter_apart([asked[k] for k in j.tolist()], [names[k] for k in i.tolist()])
+                # Of two words of one length, one search is enough.
+                once = (names.size[i] > asked.size[j]) | (ids[i] > asked_ids[j])
+                i, j = i[once], j[once]
+                near = one_letter_apart(asked, j, names, i)
                 found.append((i[near], j[near]))
 
-            for i, j in _candidates(counts, np.lexsort(counts.T[::-1]), letter_counts(asked), more, fewer, depth):
-                # Of two words of one length, one search is enough.
-                once = (sizes[i] > asked_sizes[j]) | (ids[i] > asked_ids[j])
-                pairs.append((i[once], j[once]))
-                held += int(once.sum())
-                if held > 500_000:
+            for pair in _candidates(counts, np.lexsort(counts.T[::-1]), letter_counts(asked.words), more, fewer, depth):
+                pairs.append(pair)
+                held += len(pair[0])
+                if held > HELD_PAIRS:
                     settle()
                     held, pairs = 0, []
             if pairs:

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stratus.llm import spelling
-from stratus.llm.spelling import LEVELS, one_letter_apart, spelling_variants
+from stratus.llm.spelling import LEVELS, Spellings, one_letter_apart, spelling_variants
 
 
 def near(a, b):
@@ -67,8 +68,10 @@ def test_pairs_are_checked_by_letter():
         a = "".join(chance.choices("ab", k=chance.randint(1, 7)))
         b = "".join(chance.choices("ab", k=len(a) + chance.randint(0, 1)))
         pairs.append((a, b))
-    found = one_letter_apart(*([w.encode() for w in side] for side in zip(*pairs, strict=True)))
-    assert found.tolist() == [near(a, b) for a, b in pairs]
+    sides = [Spellings([w.encode() for w in side], end=0) for side in zip(*pairs, strict=True)]
+    every = np.arange(len(pairs))
+    found = one_letter_apart(sides[0], every, sides[1], every)
+    assert sorted(found.tolist()) == [i for i, (a, b) in enumerate(pairs) if near(a, b)]
 
 
 def test_every_letter_has_one_level():
