@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.shared import Workspace, joined_batches
+from stratus.llm.shared import Workspace, bit_filter, joined_batches, may_hold
 from stratus.llm.textbatch import Words, slices, utf8, windows
 
 #: Difference covers by their period: all distances below the period occur between two places.
@@ -66,8 +66,8 @@ def _longs(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
 
 
-def _anchors(words: int):
-    """``anchor, text_key`` of every text, once a task for equal texts."""
+def _anchors(words: int, wanted=None):
+    """``anchor, text_key`` of every text, once a task for equal texts; with a filter, of anchors that pass it."""
 
     def run(batches):
         seen = set()
@@ -81,11 +81,24 @@ def _anchors(words: int):
             batch, keys = batch.filter(pa.array(new)), keys[new]
             for a, _, part in _sliced(batch):
                 begins, found = part.anchors(words)
+                if wanted:
+                    begins = begins[may_hold(wanted.value, found[begins])]
                 yield _longs(anchor=found[begins], text_key=keys[a + part.text[begins]])
 
     return joined_batches(run)
 
 
+def _texts_with(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``texts`` joined with the rows for them in ``keys``; a filter keeps most other texts out of the shuffle."""
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(keys, "text_key"))
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("text_key").to_numpy().view(np.uint64))))
+
+    return texts.mapInArrow(run, texts.schema).join(keys, ["doc_id", "text_key"])
+
+
 def _per_text(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, _Slice, int, np.ndarray, np.ndarray]]:
     """For each text: its row, its slice, its first word there, its words' count and its list in ``column``."""
     lists = batch.column(column)
@@ -183,15 +196,18 @@ def without_shared_passages(spark: SparkSession, documents: DataFrame, words: in
     copied = _in_several(long_ones, "digest", "doc_id")
     owner = long_ones.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
 
-    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(words), "anchor long, text_key long")
-    common = anchors.join(_in_several(anchors, "anchor", "text_key").select("anchor"), "anchor")
-    common = common.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")).join(owner, "text_key")
-    around = texts.join(common, ["doc_id", "text_key"])
-    around = work.store(around.mapInArrow(_windows_at_anchors(words), "window long, doc_id long, text_key long"))
+    known = texts.where("doc_id is not null")
+    anchors = known.mapInArrow(_anchors(words), "anchor long, text_key long")
+    common = work.store(_in_several(anchors, "anchor", "text_key").select("anchor"))
+    wanted = spark.sparkContext.broadcast(bit_filter(common, "anchor"))
+    common = known.mapInArrow(_anchors(words, wanted), "anchor long, text_key long").join(common, "anchor")
+    common = work.store(common.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")).join(owner, "text_key"))
+    around = _texts_with(texts, common).mapInArrow(_windows_at_anchors(words), "window long, doc_id long, text_key long")
+    around = work.store(around)
 
     later = around.join(_in_several(around, "window", "doc_id"), "window").where("doc_id > first")
     later = work.store(later.groupBy("doc_id", "text_key").agg(F.collect_set("window").alias("gone")))
-    cut = texts.join(later, ["doc_id", "text_key"]).mapInArrow(
+    cut = _texts_with(texts, later).mapInArrow(
         _cut(words), "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string"
     )
 
