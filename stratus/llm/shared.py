@@ -59,10 +59,10 @@ def bit_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndar
         keys.select(place.alias("p"))
         .groupBy(F.shiftright("p", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 as int)))").alias("set"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(bits // 64, np.uint64)
-    table[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64).view(np.uint64)
+    table[words["word"].to_numpy()] = words["set"].to_numpy().view(np.uint64)
     return table
 
 
