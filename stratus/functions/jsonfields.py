@@ -10,7 +10,7 @@ JSON type (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``STRING``, ``BOOLEAN``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,7 +24,9 @@ def parse_object(text: Column) -> Column:
     The parser stops after the first value and ignores what follows. So the text
     is parsed as the first of two list elements: only if the second one is the
     mark that stands there, and nothing comes after it, was the text one value.
+    If a key repeats, its last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
     whole = F.transform(
         F.array(listed),

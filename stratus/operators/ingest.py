@@ -35,7 +35,7 @@ from stratus.functions.jsonfields import (
 from stratus.operators.ids import consecutive_ids
 from stratus.schemas import OBSERVATION_COLUMNS, PAYLOAD_COLUMNS
 
-OUTCOMES = ["request_error", "http_error", "bad_json", "missing_name", "bad_shape", "ok"]
+BODY_START = 500
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -93,7 +93,8 @@ def classified(responses: DataFrame) -> DataFrame:
         "landed_at",
         "trace_id",
         "status_code",
-        "body",
+        # The start of the body is all that anyone reads of it later; whole bodies never cross the shuffle.
+        F.substring("body", 1, BODY_START).alias("body"),
         "elapsed_s",
         "error",
         "outcome",

@@ -9,7 +9,8 @@ itself, so counting costs no extra pass over the data.
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from stratus.functions.timefmt import iso_micros, ntz
 from stratus.operators.raw import decode_raw, raw_dedup, raw_json
 from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS, RAW_DESTINATION_SCHEMA
-from stratus.sources.sinks import read_batches, table_exists, write_batch
+from stratus.sources.sinks import newest_version, read_batches, read_version, table_exists, write_batch, write_version
 
 STREAM = "weather_data"
 
@@ -36,7 +37,9 @@ def sync_transform(obs: DataFrame, predicate=None, columns: list[str] | None = N
     return obs.filter(F.coalesce(_predicate(predicate), F.lit(False))).select(*cols)
 
 
-def raw_rows(rows: DataFrame, extracted_at, run_tag: str, columns: list[str] | None = None) -> DataFrame:
+def raw_rows(
+    rows: DataFrame, extracted_at, run_tag: str, columns: list[str] | None = None, key: str = "id"
+) -> DataFrame:
     """Destination rows ``_raw_id, _extracted_at, _data`` for typed ``rows``.
 
     ``_raw_id`` is derived from the source id and the run, so a retried run
@@ -44,7 +47,7 @@ def raw_rows(rows: DataFrame, extracted_at, run_tag: str, columns: list[str] | N
     """
     cols = columns or OBSERVATION_COLUMNS
     return rows.select(
-        F.concat(F.lit(f"{run_tag}-"), F.col("id").cast("string")).alias("_raw_id"),
+        F.concat(F.lit(f"{run_tag}-"), F.col(key).cast("string")).alias("_raw_id"),
         ntz(extracted_at).alias("_extracted_at"),
         # Rows that ``replicate`` has measured carry their whole JSON text already.
         (F.col("_data") if columns is None and "_data" in rows.columns else raw_json(cols)).alias("_data"),
@@ -59,21 +62,25 @@ def replicate(
     run_tag: str,
     predicate=None,
     columns: list[str] | None = None,
+    stream: str = STREAM,
+    fields: list[str] | None = None,
+    key: str = "id",
 ) -> dict:
     """Run one sync: transform, encode, write with ``write(df)``, and count.
 
-    Returns the run's stream statistics. A failing write is reported with
+    A source other than the typed table names its ``fields`` and the one that
+    tells its rows apart (``key``). Returns the run's stream statistics. A failing write is reported with
     status ``failed`` and committed counts of 0.
     """
     emitted, committed = Observation("emitted"), Observation("committed")
     wanted = F.coalesce(_predicate(predicate), F.lit(False))
-    with_size = source.withColumn("_data", raw_json()).withColumn("_bytes", F.octet_length("_data"))
+    with_size = source.withColumn("_data", raw_json(fields)).withColumn("_bytes", F.octet_length("_data"))
     counted = with_size.observe(
         emitted, F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes"),
         F.coalesce(F.sum(F.when(~wanted, F.col("_bytes"))), F.lit(0)).alias("dropped"),
     )
     kept = counted.filter(wanted)
-    out = raw_rows(kept, extracted_at, run_tag, columns)
+    out = raw_rows(kept, extracted_at, run_tag, columns, key)
     out = out.withColumn("_out_bytes", F.octet_length("_data")).observe(
         committed,
         F.count(F.lit(1)).alias("records"),
@@ -88,7 +95,7 @@ def replicate(
     e = emitted.get if status == "completed" else {"records": 0, "bytes": 0}
     c = committed.get if status == "completed" else {"records": 0, "bytes": 0}
     return {
-        "stream": STREAM,
+        "stream": stream,
         "records_emitted": int(e.get("records", 0)),
         "records_filtered_out": int(e.get("records", 0)) - int(c.get("records", 0)),
         "records_committed": int(c.get("records", 0)),
@@ -114,10 +121,18 @@ def stats_frame(spark: SparkSession, stats: dict) -> DataFrame:
     return spark.createDataFrame([stream_row, total_row], STATS_SCHEMA)
 
 
-def _save_run(spark: SparkSession, path: str, stats: dict, batch_id: int, extra: dict | None = None) -> None:
-    record = dict(stats, **(extra or {}))
-    frame = spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "run string")
-    write_batch(frame, path, batch_id)
+def _log_run(spark: SparkSession, path: str, record: dict) -> None:
+    """Add one line to the log of runs; failed attempts stay in it."""
+    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "run string").write.mode("append").parquet(path)
+
+
+def _snapshot(table: str, version: int) -> Callable[[DataFrame], None]:
+    return lambda rows: write_version(rows, table, version)
+
+
+def _next_version(spark: SparkSession, table: str) -> int:
+    newest = newest_version(spark, table)
+    return 0 if newest is None else newest + 1
 
 
 def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at, runs_path: str) -> DataFrame:
@@ -127,26 +142,53 @@ def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at
     it is complete (``read_full_raw``). When the write fails, the run is logged as
     failed, the earlier snapshot stays current and the error is raised.
     """
-    run_key = int(datetime.fromisoformat(str(extracted_at)).replace(tzinfo=timezone.utc).timestamp() * 1000)
-
-    def write(df: DataFrame) -> None:
-        write_batch(df, f"{target}/snapshots", run_key)
-
-    stats = replicate(spark, obs, write, extracted_at, run_tag="full")
-    _save_run(spark, runs_path, stats, batch_id=run_key, extra={"mode": "full"})
+    stats = replicate(spark, obs, _snapshot(target, _next_version(spark, target)), extracted_at, run_tag="full")
+    _log_run(spark, runs_path, stats | {"mode": "full"})
     if stats["status"] != "completed":
         raise RuntimeError(f"full replication failed: {stats['error']}")
-    write_batch(spark.createDataFrame([(run_key,)], CURRENT_SCHEMA), f"{target}/current", run_key)
     return read_full_raw(spark, target)
 
 
-CURRENT_SCHEMA = "snapshot bigint"
-
-
 def read_full_raw(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete snapshot of a fully replicated destination."""
-    newest = spark.read.schema(CURRENT_SCHEMA).parquet(f"{target}/current").agg(F.max("snapshot")).first()[0]
-    return spark.read.schema(RAW_DESTINATION_SCHEMA).parquet(f"{target}/snapshots/batch_id={newest}")
+    return read_version(spark, target, newest_version(spark, target), RAW_DESTINATION_SCHEMA)
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A table to replicate: rows for which ``predicate`` is true, told apart by ``key``."""
+
+    source: DataFrame
+    key: str
+    predicate: str | Column | None = None
+
+
+COUNTERS = [f"{what}_{step}" for what in ("records", "bytes") for step in ("emitted", "filtered_out", "committed")]
+
+
+def sync_streams(spark: SparkSession, streams: dict[str, Stream], target: str, extracted_at, runs_path: str) -> DataFrame:
+    """Replicate several tables to raw JSON in one run; return its counters.
+
+    Each stream has a destination of its own, ``<target>/<name>``, read with
+    ``read_full_raw``. A stream whose write fails keeps its earlier snapshot, has
+    counters of 0 and doesn't stop the others. The result has a row per stream
+    and one for the run, with ``stream`` null: the sums, and ``failed`` if any
+    stream failed. The log of runs gets the same with the error messages.
+    """
+    found = []
+    for name, stream in streams.items():
+        table = f"{target}/{name}"
+        found.append(replicate(
+            spark, stream.source, _snapshot(table, _next_version(spark, table)), extracted_at, run_tag="full",
+            predicate=stream.predicate, stream=name, fields=stream.source.columns, key=stream.key,
+        ))
+    schema = ", ".join(["stream string", *(f"{c} bigint" for c in COUNTERS), "status string"])
+    per_stream = spark.createDataFrame([tuple(s[c] for c in ["stream", *COUNTERS, "status"]) for s in found], schema)
+    # "failed" comes after "completed", so the largest status is the run's.
+    report = per_stream.rollup("stream").agg(*(F.sum(c).alias(c) for c in COUNTERS), F.max("status").alias("status"))
+    total = report.filter("stream is null").first()
+    _log_run(spark, runs_path, (total.asDict() if total else {}) | {"extracted_at": str(extracted_at), "mode": "full", "streams": found})
+    return report
 
 
 def replication_cursor(destination: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def request_log(responses: DataFrame) -> DataFrame:
         "trace_id",
         "city",
         F.col("status_code").alias("response_code"),
-        F.substring("body", 1, 500).alias("response_body"),
+        F.col("body").alias("response_body"),
         (~ok).alias("error"),
         F.when(ok, F.col("_p_temperature")).alias("temperature"),
         F.when(ok, ingest.narrowed_int(F.col("_p_humidity"))).alias("humidity"),

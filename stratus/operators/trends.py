@@ -59,7 +59,7 @@ def reading_gaps(responses: DataFrame, max_gap: str = "1 day") -> DataFrame:
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per extraction day: replicated rows that are no JSON object, lack a numeric id or have unknown keys.
 
-    An object with a repeated key counts as none, as in every query on the raw table.
+    If a key repeats in an object, its last value counts.
     """
     value = parse_object(F.col("_data"))
     checks = F.transform(

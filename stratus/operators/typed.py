@@ -107,7 +107,3 @@ def latest_per_city(obs: DataFrame) -> DataFrame:
     return ranked.select(
         "city", "country", "temperature", "humidity", "description", "created_at", "row_num"
     )
-
-
-def all_columns(obs: DataFrame) -> DataFrame:
-    return obs.select(*OBSERVATION_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import replication, synclog
 from stratus.plans.raw import DECODED_RAW_CTE
 from stratus.runtime import new_run_dir
-from stratus.sources.tables import read_observations, read_raw, read_summaries
+from stratus.sources.tables import read_cities, read_observations, read_raw, read_summaries
 
 # The extraction time stamped on rows written by the replication jobs.
 SYNC_TIME = "2025-04-01 00:00:00"
@@ -39,6 +39,16 @@ def sync_full_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sync_streams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate the active cities and all observations in one run; return its counters."""
+    run = new_run_dir(spark, "sync-streams")
+    streams = {
+        "cities": replication.Stream(read_cities(spark, tables_dir), key="city_id", predicate="active"),
+        "weather_data": replication.Stream(read_observations(spark, tables_dir), key="id"),
+    }
+    return replication.sync_streams(spark, streams, f"{run}/raw", SYNC_TIME, f"{run}/runs")
+
+
 def sync_incremental_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the typed rows past the stored replica's cursor; return the appended rows."""
     run = new_run_dir(spark, "sync-incremental")

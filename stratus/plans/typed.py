@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import typed
-from stratus.sources.tables import read_observations
+from stratus.operators import places, typed
+from stratus.sources.tables import read_cities, read_observations
 
 
 def first_stored_city(obs: DataFrame) -> str | None:
@@ -62,6 +62,16 @@ def latest_per_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.latest_per_city(read_observations(spark, tables_dir))
 
 
+def link_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed city of every stored reading, whatever spelling it came with."""
+    return places.link_cities(read_observations(spark, tables_dir), read_cities(spark, tables_dir))
+
+
+def latest_per_place_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest stored reading of every place, its spellings taken together."""
+    return places.latest_per_place(read_observations(spark, tables_dir), read_cities(spark, tables_dir))
+
+
 FIRST_ROWS_BY_ID_SQL = "SELECT * FROM weather_obs ORDER BY id LIMIT 10"
 
 ROW_COUNT_SQL = "SELECT count(*) AS n FROM weather_obs"

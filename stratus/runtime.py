@@ -2,8 +2,8 @@
 
 Jobs that write (sinks, checkpoints, staged tables) put their folders under
 the shared folder named by ``spark.checkpoint.dir``. When a session has no
-such setting (a local test session), one is chosen under the session's
-warehouse directory and registered, so ``DataFrame.checkpoint`` works too.
+such setting, a local session gets one under its warehouse directory, so
+``DataFrame.checkpoint`` works too; on a cluster that is an error.
 Every run gets its own fresh sub-folder; nothing is ever deleted here.
 """
 
@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
     )
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_stratus_work"
@@ -53,6 +55,7 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     setting = str(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     unknown = int(setting) if setting.isdigit() else 2**63 - 1
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate >= unknown:
+    # A projection scales the unknown size too: what no table reaches is unknown as well.
+    if estimate >= unknown // 1000:
         return floor
     return max(floor, -(-estimate // target_bytes))

@@ -32,9 +32,6 @@ OBSERVATION_COLUMNS = [f.name for f in OBSERVATION_SCHEMA.fields]
 # The thirteen columns that come from a response payload.
 PAYLOAD_COLUMNS = OBSERVATION_COLUMNS[1:14]
 
-# Columns that must not be null in the typed table, in constraint order.
-REQUIRED_COLUMNS = PAYLOAD_COLUMNS
-
 # Landed API responses, one row per attempt (copies share request_id).
 RESPONSE_SCHEMA = T.StructType(
     [

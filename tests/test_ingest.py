@@ -123,12 +123,12 @@ def test_ingest_batch_is_idempotent_and_quarantines(spark, tmp_path):
     assert [r.id for r in more.collect()] == [2]
 
 
-def test_merge_inserts_only_unstored_traces(spark):
+def test_merge_inserts_only_unstored_traces(spark, tmp_path):
     from tests.rows import observation, observations
 
     stored = observations(spark, [observation(5, trace_id=f"{1:032x}"), observation(6, trace_id="no_trace_id")])
     rows = [response(1, body()), response(2, body(), requested_at="2025-01-02 00:00:00")]
-    fresh = loading.new_observations(responses(spark, rows), stored).collect()
+    fresh = loading.merge_new_observations(spark, responses(spark, rows), str(tmp_path / "obs"), 1, base=stored).collect()
     assert [(r.id, r.trace_id) for r in fresh] == [(7, f"{2:032x}")]
 
 

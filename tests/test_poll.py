@@ -39,9 +39,9 @@ def test_fetch_lands_one_row_per_active_city_with_redacted_errors(spark):
 
 def test_poll_cycles_land_as_batches(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    first = poll_once(spark, cities(spark), fake_fetcher, landing, cycle=0)
+    first = poll_once(spark, cities(spark), fake_fetcher, landing, cycle=7)
     assert first.count() == 3
     query = poll_stream(spark, cities(spark), fake_fetcher, landing, str(tmp_path / "ck"), available_now=True)
     query.awaitTermination()
     batches = spark.read.parquet(landing).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert sorted((r.batch_id, r.n) for r in batches) == [(0, 3)]
+    assert sorted((r.batch_id, r.n) for r in batches) == [(0, 3), (7, 3)]

@@ -1,5 +1,10 @@
+import json
+
+from pyspark.sql import functions as F
+
 from stratus.operators import raw, replication, synclog
 from stratus.schemas import RAW_SCHEMA, SUMMARY_SCHEMA
+from stratus.sources.tables import read_cities, read_observations
 from tests.rows import observation, observations, ts
 
 
@@ -96,3 +101,30 @@ def test_failed_write_is_reported(spark):
     assert "refused" in stats["error"]
     rows = replication.stats_frame(spark, stats).collect()
     assert [(r.stream, r.status) for r in rows] == [("weather_data", "failed"), (None, "failed")]
+
+
+def test_streams_of_one_run(spark, tables_small, tmp_path):
+    target, runs = str(tmp_path / "raw"), str(tmp_path / "runs")
+    cities, obs = read_cities(spark, tables_small), read_observations(spark, tables_small)
+    streams = {"cities": replication.Stream(cities, "city_id", "active"), "weather_data": replication.Stream(obs, "id", F.lit(None) | (F.col("humidity") > 50))}
+    for _ in range(2):
+        report = {r.stream: r for r in replication.sync_streams(spark, streams, target, "2025-04-01 00:00:00", runs).collect()}
+    assert set(report) == {"cities", "weather_data", None}
+    assert report["cities"].records_committed == cities.filter("active").count() < cities.count() == report["cities"].records_emitted
+    assert report["weather_data"].records_committed == obs.filter("humidity > 50").count() == replication.read_full_raw(spark, f"{target}/weather_data").count()
+    for row in report.values():
+        assert row.status == "completed"
+        for what in ("records", "bytes"):
+            assert row[f"{what}_emitted"] == row[f"{what}_filtered_out"] + row[f"{what}_committed"] > 0
+            assert report[None][f"{what}_emitted"] == report["cities"][f"{what}_emitted"] + report["weather_data"][f"{what}_emitted"]
+    city = replication.read_full_raw(spark, f"{target}/cities").selectExpr("from_json(_data, 'city_id long, name string') c").select("c.*")
+    assert city.exceptAll(cities.select("city_id", "name")).count() == 0
+
+    broken = streams | {"cities": replication.Stream(cities.withColumn("name", F.raise_error(F.lit("lost"))), "city_id")}
+    report = {r.stream: r for r in replication.sync_streams(spark, broken, target, "2025-04-01 00:00:00", runs).collect()}
+    assert {s: r.status for s, r in report.items()} == {"cities": "failed", "weather_data": "completed", None: "failed"}
+    assert report[None].records_committed == report["weather_data"].records_committed
+    assert replication.read_full_raw(spark, f"{target}/cities").count() == city.count()
+    logged = [json.loads(r.run) for r in spark.read.parquet(runs).collect()]
+    assert sorted(r["status"] for r in logged) == ["completed", "completed", "failed"]
+    assert ["lost" in (s["error"] or "") for r in logged if r["status"] == "failed" for s in r["streams"]] == [True, False]

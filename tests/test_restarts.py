@@ -35,6 +35,42 @@ def test_ids_are_kept_by_a_retry_and_never_given_twice(spark, tmp_path):
     assert loading.reserve_ids(spark, target, 2, 9) == 9  # has grown: moves above every other id
 
 
+def test_writers_take_turns_on_one_table(spark, tables_small, tmp_path):
+    """Ingest, merge and append in any order, with retries and repeats, give every observation one id."""
+    responses = spark.read.parquet(f"{tables_small}/api_responses.parquet")
+    part = lambda i: responses.filter(F.pmod("request_id", F.lit(4)) == i)
+    for order in ("imaim", "amima"):
+        target, quarantine = str(tmp_path / order / "obs"), str(tmp_path / order / "bad")
+        for batch, writer in enumerate(order * 2):
+            # The second time round, a batch is either retried or loaded again as a new one.
+            batch_id, number = (batch if batch < 5 or batch % 2 else batch - 5), batch % 5 % 4
+            if writer == "i":
+                loading.ingest_responses(spark, part(number), target, quarantine, batch_id)
+            elif writer == "m":
+                loading.merge_new_observations(spark, part(number), target, batch_id, quarantine_path=quarantine)
+            elif batch < 5:
+                rows = [observation(1000 * (batch + 1) + i, trace_id=f"made up {batch} {i}") for i in range(3)]
+                loading.append_observations(spark, spark.createDataFrame(rows, loading.OBSERVATION_SCHEMA), target, batch_id, unique=True)
+        stored = read_batches(spark, target, loading.STORED_SCHEMA)
+        assert stored.count() == stored.select("id").distinct().count()
+        requests = stored.filter("request_id is not null")
+        assert requests.count() == requests.select("request_id").distinct().count() > 10
+        bad = spark.read.parquet(quarantine)
+        assert bad.count() == bad.select("request_id").distinct().count()
+
+
+def test_taken_ids_are_refused(spark, tmp_path):
+    rows = spark.createDataFrame([observation(7), observation(9)], loading.OBSERVATION_SCHEMA)
+    target = str(tmp_path / "obs")
+    assert loading.append_observations(spark, rows, target, 1, unique=True).count() == 2
+    assert loading.append_observations(spark, rows, target, 1, unique=True).count() == 2
+    with pytest.raises(ValueError, match="already stored"):
+        loading.append_observations(spark, rows.limit(1), target, 2, unique=True)
+    with pytest.raises(ValueError, match="already stored"):
+        loading.reserve_ids(spark, target, 3, rows=5, start=6)
+    assert loading.reserve_ids(spark, target, 3, rows=5) == 10
+
+
 def test_an_empty_retry_clears_the_batch(spark, tmp_path):
     rows = spark.range(3)
     write_batch(rows, str(tmp_path), 1)

@@ -1,7 +1,12 @@
+import json
 import os
 
-from stratus.operators import current, warehouse
-from tests.rows import observation, observations
+from pyspark.sql import functions as F
+
+from stratus.operators import current, replication, warehouse
+from stratus.schemas import PAYLOAD_COLUMNS
+from stratus.sources.tables import read_observations
+from tests.rows import observation, observations, ts
 
 
 def test_conform_ranges_seconds_and_now(spark):
@@ -82,3 +87,66 @@ def test_retention_period_is_a_parameter(spark, tmp_path):
     assert [str(r.created_at) for r in kept] == []
     kept = warehouse.apply_retention(spark, path, str(tmp_path / "r2"), "2025-02-28 23:59:59", years=2).collect()
     assert sorted(str(r.created_at) for r in kept) == ["2023-03-01 00:00:00"]
+
+
+def test_a_late_retry_of_a_batch_adds_nothing(spark, tmp_path):
+    paths = str(tmp_path / "wh"), str(tmp_path / "q")
+    first = observations(spark, [observation(1, created_at=None), observation(2)])
+    for batch, rows, now in ((1, first, "2025-03-31 23:00:00"), (2, observations(spark, [observation(3)]), "2025-04-01 00:00:00"), (1, first, "2025-04-02 00:00:00")):
+        loaded = warehouse.append_warehouse(spark, rows, *paths, batch, now).collect()
+    assert sorted(str(r.created_at) for r in loaded) == ["2025-01-01 00:00:00"] * 2 + ["2025-03-31 23:00:00"]
+
+
+def test_a_faithful_replica_gives_the_same_warehouse(spark, tables_odd, tmp_path):
+    obs = read_observations(spark, tables_odd).dropDuplicates(["id"]).filter("id > 0").dropna(subset=PAYLOAD_COLUMNS).checkpoint()
+    raw = replication.raw_rows(obs, "2025-01-01 00:00:00", "t")
+    now, places = "2025-04-01 00:00:00", [str(tmp_path / n) for n in "abcd"]
+    want = warehouse.build_warehouse(spark, obs, *places[:2], now)
+    # Extracted twice, with a newer copy of each that is cut off.
+    later = F.expr("_extracted_at + INTERVAL 1 DAY")
+    copies = raw.unionByName(raw.withColumn("_raw_id", F.concat("_raw_id", F.lit("+"))))
+    copies = copies.unionByName(raw.select(F.concat(F.lit("cut"), "_raw_id").alias("_raw_id"), later.alias("_extracted_at"), F.expr("left(_data, 60)").alias("_data")))
+    for _ in range(2):
+        found = warehouse.warehouse_from_raw(spark, copies, *places[2:], now)
+        assert found.count() == want.count() > 100
+        assert found.exceptAll(want).count() == 0
+    reasons = spark.read.parquet(places[3]).filter("_raw_id like 'cut%'").select("reason").distinct().collect()
+    assert [r.reason for r in reasons] == ["not_object"]
+
+
+GOOD = json.loads('''{"id": 5, "city": "Buea", "country": "CM", "latitude": 4, "longitude": 9.5, "temperature": 20.5, "feels_like": 21,
+    "humidity": 50, "pressure": 1000, "wind_speed": 1.5, "wind_direction": 90, "description": "mist", "visibility": 900,
+    "is_daytime": true, "created_at": "2025-01-02T03:04:05.6", "trace_id": "t"}''')
+
+# Made-up rows, damaged in one place each.
+ADMISSION = [
+    ({}, None), ({"created_at": None}, None), ({"created_at": ...}, None), ({"trace_id": 7}, None), ({"trace_id": ..., "more": 1}, None),
+    ({"created_at": "2025-02-30T00:00:00"}, "created_at"), ({"created_at": "2025-02-03 00:00:00"}, "created_at"), ({"created_at": 5}, "created_at"),
+    ({"created_at": "2025-02-03T00:00:00.1234567"}, "created_at"), ({"created_at": "2025-02-03T00:00:00Z"}, "created_at"),
+    ({"id": 0}, "id"), ({"id": "5"}, "id"), ({"id": 5.0}, "id"), ({"id": ...}, "id"), ({"city": None}, "city"), ({"country": 3}, "country"),
+    ({"humidity": 50.5}, "humidity"), ({"humidity": 2**31}, "humidity"), ({"humidity": "50"}, "humidity"), ({"latitude": "4"}, "latitude"),
+    ({"is_daytime": 1}, "is_daytime"), ({"visibility": ...}, "visibility"), ({"temperature": None}, "temperature"),
+]
+
+
+def test_only_sound_rows_are_admitted(spark):
+    texts = [json.dumps({k: v for k, v in (GOOD | change).items() if v is not ...}) for change, _ in ADMISSION]
+    texts += ["", "{}", "[1]", texts[0] + " x", texts[0][:-1], texts[0].replace('"id": 5', '"id": "x", "id": 5'), None]
+    want = [reason for _, reason in ADMISSION] + ["not_object", "id", "not_object", "not_object", "not_object", None, "not_object"]
+    raw = spark.createDataFrame([(str(i), ts("2025-01-03 00:00:00"), t) for i, t in enumerate(texts)], "_raw_id string, _extracted_at timestamp_ntz, _data string")
+    found = {int(r._raw_id): r for r in warehouse.admit_raw(raw).collect()}
+    assert [found[i].reason for i in range(len(texts))] == want
+    assert (found[0].latitude, str(found[0].created_at), found[0].trace_id) == (4.0, "2025-01-02 03:04:05.600000", "t")
+    assert found[3].trace_id is None and found[1].created_at is None
+
+
+def test_newest_sound_copy_counts(spark, tmp_path):
+    copy = lambda **change: json.dumps(GOOD | change)
+    rows = [
+        ("a", "2025-01-01 00:00:00", copy(temperature=1)), ("b", "2025-01-02 00:00:00", copy(temperature=2)), ("c", "2025-01-02 00:00:00", copy(temperature=3)),
+        ("d", "2025-01-03 00:00:00", copy(temperature="4")), ("e", "2025-01-01 00:00:00", copy(id=6)), ("f", "2025-01-02 00:00:00", copy(id=6, humidity=300)),
+    ]
+    raw = spark.createDataFrame([(i, ts(t), d) for i, t, d in rows], "_raw_id string, _extracted_at timestamp_ntz, _data string")
+    found = warehouse.warehouse_from_raw(spark, raw, str(tmp_path / "wh"), str(tmp_path / "q"), "2025-04-01 00:00:00")
+    assert [r.temperature for r in found.collect()] == [3]
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "q")).collect())) == [("d", "temperature"), ("f", "humidity")]
