@@ -23,7 +23,7 @@ from stratus.llm.crf import ChainField
 KINDS = ["email", "ip", "card", "phone"]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -73,10 +73,11 @@ def patterned(text: str) -> list[Span]:
     found: list[Span] = []
     last = 0
     for m in _DOMAIN.finditer(text) if "@" in text else ():
-        before = text[last : m.start()]
-        local = len(before) - len(before.rstrip(_LOCAL))
-        if local:
-            found.append(("email", m.start() - local, m.end()))
+        start = m.start()
+        while start > last and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < m.start():
+            found.append(("email", start, m.end()))
             last = m.end()
     for m in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m.group().split(".")):
@@ -97,7 +98,7 @@ def shape(word: str) -> list[str]:
     digits = sum(c in "0123456789" for c in core)
     outline = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", _DOT.sub("<dot>", _AT.sub("<at>", core))))
     exact = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", core))
-    features = [f"outline={outline[:24]}", f"digits={min(digits, 20)}", f"exact={exact[:24]}"]
+    features = [f"outline={outline}", f"digits={digits}", f"exact={exact}"]
     features += [f"has={name}" for name, there in (("at", _AT.search(core) or "@" in core), ("dot", _DOT.search(core)), ("letters", re.search(r"[^\W\d_]", core))) if there]
     return features
 
@@ -112,11 +113,12 @@ def in_context(shapes: list[list[str]]) -> list[list[str]]:
 def labelled_examples(rows: int = 600, seed: int = 7) -> list[tuple[str, str]]:
     """A small labelled table ``(text, kind)``: number-like runs of words, each wholly of one kind or of none.
 
-    ``0`` in a form stands for a digit and ``a`` for a short word. The forms are
-    made up, not taken from real people.
+    ``0`` in a form stands for a digit, ``O`` for a zero and ``a`` for a short
+    word; card numbers get a right check digit. The forms are made up, not taken
+    from real people.
     """
     forms = {
-        "phone": ["(000) 000-0000", "000-000-0000", "000 000 0000", "0000 0000000", "000.000.0000", "+00 00 0000 0000", "00 00 00 00 00", "0000/0000000", "(0000) 000000", "+0 (000) 000-0000"],
+        "phone": ["(000) 000-0000", "000-000-0000", "000 000 0000", "O000 0000000", "000.000.0000", "+00 00 0000 0000", "O0 00 00 00 00", "0000/0000000", "(0000) 000000", "+0 (000) 000-0000"],
         "email": ["a(at)a.a", "a[at]a[dot]a", "a(at)a(dot)a", "a.a[at]a.a", "a00(at)a.a", "a00@a.a", "a.00@a0.a.a", "a@a", "a [at] a [dot] a", "a (at) a.a", "a.a [at] a [dot] a [dot] a", "a00 (at) a (dot) a", "a[at] a [dot]a"],
         "card": ["0000 0000 0000 0000", "0000-0000-0000-0000", "0000000000000000", "0000.0000.0000.0000", "0000 000000 00000"],
         "ip": ["000.000.000.000", "00.00.00.000", "000.00.0.0:0000", "0.0.0.0"],
@@ -130,6 +132,10 @@ def labelled_examples(rows: int = 600, seed: int = 7) -> list[tuple[str, str]]:
         form = chance.choice(forms[kind])
         keep = re.compile(r"[(\[{](?:at|dot)[)\]}]|a|0")
         text = keep.sub(lambda m: {"a": word, "0": lambda: str(chance.randint(0, 9))}.get(m.group(), m.group)(), form)
+        if kind == "phone":
+            text = text.replace("O", "0")
+        if kind == "card":
+            text = next(t for t in (text[:-1] + d for d in "0123456789") if _luhn(re.sub("[^0-9]", "", t)))
         found.append((text + chance.choice(["", "", ".", ",", "!!"]), kind))
     return found
 
@@ -163,11 +169,15 @@ class Finder:
                 owner += [i] * len(spans)
                 for features in in_context([shape(text[a:b]) for a, b in spans]):
                     key = tuple(features)
-                    if key not in self.known:
-                        if len(self.known) > 200_000:
-                            self.known = {}
-                        self.known[key] = self.field.score(features)
-                    scores.append(self.known[key])
+                    score = self.known.get(key)
+                    if score is None:
+                        score = self.field.score(features)
+                        # Shapes of very long words are not worth their memory.
+                        if sum(map(len, features)) <= 500:
+                            if len(self.known) > 200_000:
+                                self.known = {}
+                            self.known[key] = score
+                    scores.append(score)
         added: dict[int, list[Span]] = {}
         if words:
             first, lengths = np.array(first), np.array(lengths)
@@ -193,16 +203,41 @@ def _trimmed(text: str, span: Span) -> Span:
     return kind, a + len(value) - len(value.lstrip("\"'.,;:!?|")), a + end
 
 
+#: Words that tell what the number after them is, in the languages of most texts met so far.
+CARD_WORDS = ["card", "visa", "mastercard", "amex", "karte", "kreditkarte", "carte", "tarjeta"]
+PHONE_WORDS = ["phone", "telephone", "tel", "call", "mobile", "cell", "fax", "dial", "text", "telefon", "handy", "téléphone", "appelez", "teléfono", "móvil", "llame"]
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: How phone numbers are written and other numbers hardly are: with a dialling prefix, a bracketed or slashed area code, or in groups of 3, 3 and 4.
+_DIALLED = re.compile(r"\+.*|0[0-9]+[ /.-].*|0[0-9]+|\(.*|[0-9]+/[0-9]+|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}", re.S)
+
+
+def _named(text: str, start: int, words: list[str]) -> bool:
+    """Whether one of the last three words before ``start`` is among ``words``."""
+    return any(w.lower() in words for w in _LETTERS.findall(text, max(0, start - 40), start)[-3:])
+
+
 def _plausible(text: str, span: Span) -> bool:
-    """A number has as many digits as its kind has; an address names both its parts."""
+    """Whether a value is more than its shape.
+
+    An address names both its parts. A number has as many digits as its kind has;
+    a card number has a right check digit or a card word before it; a phone
+    number is written like one or has a word for it before it. So years, counts,
+    part numbers and grouped thousands stay what they are.
+    """
     value = text[span[1] : span[2]]
-    digits = sum(c in "0123456789" for c in value)
+    digits = "".join(c for c in value if c in "0123456789")
     if span[0] == "email":
         return bool(re.search(r"\w\W*(?:@|[(\[{](?i:at)[)\]}])\W*\w.*(?:\.|[(\[{](?i:dot)[)\]}])\W*\w", value, re.S))
     if re.search(r"[^\W\d_]", value):
         return False
     low, high = {"phone": (7, 15), "card": (12, 19), "ip": (4, 12)}[span[0]]
-    return low <= digits <= high and (span[0] != "ip" or len(re.findall(r"[0-9]+", value)) >= 4)
+    if not low <= len(digits) <= high:
+        return False
+    if span[0] == "card":
+        return _luhn(digits) or _named(text, span[1], CARD_WORDS)
+    if span[0] == "phone":
+        return bool(_DIALLED.fullmatch(value)) or _named(text, span[1], PHONE_WORDS)
+    return len(re.findall(r"[0-9]+", value)) >= 4
 
 
 def _digest(spans: list[Span]) -> str:
@@ -231,7 +266,8 @@ def reported(spark: SparkSession, documents: DataFrame, field: ChainField | None
 
     Returns ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``:
     counts and digest of the patterned values, and all values as
-    ``kind:start:end`` in characters. A null text counts as empty.
+    ``kind:start:end`` in characters. A null text counts as empty; repeated rows
+    are reported each, other columns are ignored.
     """
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()

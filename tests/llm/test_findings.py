@@ -1,5 +1,10 @@
 """Personal data, licence notices and benchmark questions in small made-up texts."""
 
+import hashlib
+import random
+import re
+import time
+
 from stratus.llm import licenses, personal_data
 from stratus.llm.crf import ChainField
 from stratus.llm.decontaminate import leaked, without_leaks
@@ -35,6 +40,58 @@ def test_personal_data(spark):
     assert masked[2] == "card [card] but page 12 of 2024" and masked[5] == texts[5] and masked[99] is None
 
 
+def test_ordinary_numbers_stay(spark):
+    # Made-up sentences; the numbers in the second list are invented.
+    plain = [
+        "years 1914 1918 1939 1945", "parts 4471 2231 9982", "12 345 678 people", "values 10 20 30 40 50 60", "in 1999 2000 2001 and 2002 2003",
+        "order 2231-9982 of 2024-01-15", "1 234 567,89 euro", "ISBN 978 3 16 148410 1", "scores 100 200 300 400", "room 204 305 406", "3 141 592 653 digits",
+    ]
+    personal = {
+        "my card 4471 2231 9982 1234 expired": "4471 2231 9982 1234", "tel 55 12 34 56 78": "55 12 34 56 78", "Call me: 017 555 7713.": "017 555 7713",
+        "030/1234567 is the office": "030/1234567",
+    }
+    rows = spark.createDataFrame(list(enumerate([*plain, *personal])), TEXT)
+    found = {r.doc_id: r.text for r in personal_data.masked(spark, rows).collect()}
+    assert [found[i] for i in range(len(plain))] == plain
+    for i, (text, value) in enumerate(personal.items(), len(plain)):
+        assert re.sub(r"\[\w+\]", "*", found[i]) == text.replace(value, "*")
+
+
+def plain_patterns(text):
+    """The well-formed values, by one plain search for each kind."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    found = [(m.start(), i, f"{k}:{m.start()}:{m.end()}") for i, (k, (p, fits)) in enumerate(kinds.items()) for m in re.finditer(p, text) if fits(m[0])]
+    return [s for *_, s in sorted(found)]
+
+
+def test_counts_and_digest_of_well_formed_values(spark):
+    chance = random.Random(4)
+    pieces = ["a.b", "@", "x-y.org", ".", " ", "+", "4111 1111 1111 1111", "10.0.0.1", "256", "7", "12 ", "(", ")", "é", "-", "+49 30 1234567"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(3000)] + [None]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(0, texts[0], "again")], f"{TEXT}, spans string")
+    found = personal_data.reported(spark, rows).collect()
+    assert len(found) == len(texts) + 1
+    for row in found:
+        want = plain_patterns(texts[row.doc_id] or "")
+        assert row.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s.startswith(k) for s in want) for k in personal_data.KINDS]
+    assert personal_data.reported(spark, rows.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_text_alone():
+    started = time.monotonic()
+    assert len(personal_data.patterned("@a.b" * 2_500_000)) == 1_250_000
+    assert personal_data.patterned("@a.b " * 2_000_000) == []
+    assert time.monotonic() - started < 120
+
+
 def test_field_on_held_out_examples(spark):
     field = personal_data.trained(spark.createDataFrame(personal_data.labelled_examples(), "text string, kind string"))
     assert isinstance(field, ChainField)
