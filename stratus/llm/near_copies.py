@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.shared import Workspace, bit_filter, components, joined_batches, may_hold
@@ -92,7 +92,9 @@ def _set_keys(size: int):
     return run
 
 
-def _set_parities(size: int, num: int, den: int):
+def _set_parities(size: int, num: int, den: int, wanted=None):
+    """``parity, set_key`` of every set, once a task for equal sets; with a filter, of parities that pass it."""
+
     def run(batches):
         for batch in batches:
             seen = set()
@@ -100,6 +102,8 @@ def _set_parities(size: int, num: int, den: int):
                 if len(s) and (key := _set_key(s)) not in seen:
                     seen.add(key)
                     found = parities(s, num, den)
+                    if wanted:
+                        found = found[may_hold(wanted.value, found)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found.view(np.int64)), pa.array(np.full(len(found), key))], ["parity", "set_key"]
                     )
@@ -214,11 +218,13 @@ def near_copy_groups(
     keys = work.store(texts.mapInArrow(_set_keys(words), "doc_id long, n_shingles long, set_key long"))
     firsts = keys.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
 
-    rows = texts.mapInArrow(_set_parities(words, num, den), "parity long, set_key long")
-    by_parity = Window.partitionBy("parity").orderBy("set_key")
-    near = rows.withColumns({"before": F.lag("set_key").over(by_parity), "after": F.lead("set_key").over(by_parity)})
-    near = near.where("before != set_key or after != set_key")
-    shared = work.store(near.select("parity", "set_key").distinct().join(firsts, "set_key").select("parity", "node"))
+    # Summed up first, a parity that very many sets have is one row a task; joined, its sets can be split over tasks.
+    pairs = "parity long, set_key long"
+    spread = texts.mapInArrow(_set_parities(words, num, den), pairs).groupBy("parity").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y"))
+    met = work.store(spread.where("x != y").select("parity"))
+    wanted = spark.sparkContext.broadcast(bit_filter(met, "parity"))
+    near = texts.mapInArrow(_set_parities(words, num, den, wanted), pairs).join(met, "parity")
+    shared = work.store(near.distinct().join(firsts, "set_key").select("parity", "node"))
 
     shared = work.store(_distinct_groups(shared))
     weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
