@@ -44,6 +44,14 @@ def iso_micros(ts: Column) -> Column:
     )
 
 
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+
+
+def parse_iso(text: Column) -> Column:
+    """The time that ISO text without zone names; NULL for other text and impossible dates."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
 def micros_since_epoch(ts: Column) -> Column:
     return micros_between(F.expr(EPOCH), ts)
 

@@ -121,7 +121,7 @@ def stats_frame(spark: SparkSession, stats: dict) -> DataFrame:
     return spark.createDataFrame([stream_row, total_row], STATS_SCHEMA)
 
 
-def _log_run(spark: SparkSession, path: str, record: dict) -> None:
+def log_run(spark: SparkSession, path: str, record: dict) -> None:
     """Add one line to the log of runs; failed attempts stay in it."""
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "run string").write.mode("append").parquet(path)
 
@@ -143,7 +143,7 @@ def sync_full_raw(spark: SparkSession, obs: DataFrame, target: str, extracted_at
     failed, the earlier snapshot stays current and the error is raised.
     """
     stats = replicate(spark, obs, _snapshot(target, _next_version(spark, target)), extracted_at, run_tag="full")
-    _log_run(spark, runs_path, stats | {"mode": "full"})
+    log_run(spark, runs_path, stats | {"mode": "full"})
     if stats["status"] != "completed":
         raise RuntimeError(f"full replication failed: {stats['error']}")
     return read_full_raw(spark, target)
@@ -187,7 +187,7 @@ def sync_streams(spark: SparkSession, streams: dict[str, Stream], target: str, e
     # "failed" comes after "completed", so the largest status is the run's.
     report = per_stream.rollup("stream").agg(*(F.sum(c).alias(c) for c in COUNTERS), F.max("status").alias("status"))
     total = report.filter("stream is null").first()
-    _log_run(spark, runs_path, (total.asDict() if total else {}) | {"extracted_at": str(extracted_at), "mode": "full", "streams": found})
+    log_run(spark, runs_path, (total.asDict() if total else {}) | {"extracted_at": str(extracted_at), "mode": "full", "streams": found})
     return report
 
 

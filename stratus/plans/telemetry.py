@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import telemetry
+from stratus.operators import latency, telemetry
 from stratus.plans.ingest import CLASSIFIED_CTE, lenient_double_sql, lenient_string_sql
+from stratus.runtime import new_run_dir
 from stratus.sources.tables import read_cities, read_observations, read_responses
 
 
@@ -25,6 +26,13 @@ def latency_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.latency_quantiles(read_responses(spark, tables_dir))
 
 
+def rolling_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise every day's response times, then report the last 7 and 28 days for each day."""
+    table = f"{new_run_dir(spark, 'latency')}/days"
+    latency.update_daily_latencies(spark, read_responses(spark, tables_dir), table)
+    return latency.rolling_latency(spark, table)
+
+
 def approx_distinct_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.approx_distinct_cities(read_responses(spark, tables_dir))
 

@@ -21,6 +21,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Paths of the folders beneath ``path`` that match ``pattern``, relative to it."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern)) or []
+    depth = pattern.count("/") + 1
+    return sorted("/".join(f.getPath().toString().split("/")[-depth:]) for f in found if f.isDirectory())
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path`` (retry-safe)."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
