@@ -1,10 +1,11 @@
 """Web archive files, and an audit that finds damage in their replicas.
 
 Pages are stored as WARC records, each a gzip member of its own, with a table of
-their offsets. For every replica of a file the stored bytes of each record are
-hashed in offset order, and the hashes are joined into a tree. Replicas with the
-same root are the same; below a different root only branches that differ are
-followed, down to the damaged records.
+their offsets and digests. For every replica of a file the stored bytes of each
+record are hashed in offset order, and the hashes are joined into a tree. The
+digests give the tree that the file should have. A replica with its root is sound;
+below another root only branches that differ are followed, down to the damaged
+records.
 """
 
 from __future__ import annotations
@@ -78,20 +79,27 @@ def write_archive(spark: SparkSession, pages: DataFrame) -> tuple[str, DataFrame
     return folder, work.store(rows.mapInArrow(_write(folder), RECORDS))
 
 
-def _tree(folder: str):
+def _stored(folder: str, name: str, group: pa.Table) -> list[bytes]:
+    """Hashes of a file's records as they lie in ``folder``."""
+    source, inner = pyarrow.fs.FileSystem.from_uri(folder)
+    there = source.get_file_info(f"{inner}/{name}").type == pyarrow.fs.FileType.File
+    file = source.open_input_file(f"{inner}/{name}") if there else None
+    hashes = []
+    for offset, length in zip(group["offset"].to_pylist(), group["length"].to_pylist(), strict=True):
+        data = b""
+        if file is not None and offset < file.size():
+            file.seek(offset)
+            data = file.read(length)
+        hashes.append(hashlib.sha256(data).digest())
+    return hashes
+
+
+def _tree(folder: str | None):
     def run(group: pa.Table) -> pa.Table:
-        source, inner = pyarrow.fs.FileSystem.from_uri(folder)
         group = group.sort_by("record")
         name = group["file"][0].as_py()
-        hashes, rows, level = [], [], 0
-        there = source.get_file_info(f"{inner}/{name}").type == pyarrow.fs.FileType.File
-        file = source.open_input_file(f"{inner}/{name}") if there else None
-        for offset, length in zip(group["offset"].to_pylist(), group["length"].to_pylist(), strict=True):
-            data = b""
-            if file is not None and offset < file.size():
-                file.seek(offset)
-                data = file.read(length)
-            hashes.append(hashlib.sha256(data).digest())
+        hashes = group["digest"].to_pylist() if folder is None else _stored(folder, name, group)
+        rows, level = [], 0
         while True:
             root = len(hashes) == 1
             rows += [(name, level, i, root, h) for i, h in enumerate(hashes)]
@@ -105,37 +113,40 @@ def _tree(folder: str):
     return run
 
 
-def hash_trees(records: DataFrame, folder: str) -> DataFrame:
+def hash_trees(records: DataFrame, folder: str | None = None) -> DataFrame:
     """The hash tree of every file as one replica in ``folder`` has it; level 0 holds the records.
 
+    Without a ``folder`` it is the tree that the stored digests give; no file is read.
+
     One task hashes a file, whose size ``write_archive`` bounds. A missing file
     and a cut one hash as if the bytes were empty, so every tree has its full shape.
     """
-    rows = records.select("file", "record", "offset", "length")
+    rows = records.select("file", "record", "offset", "length", "digest")
     return rows.groupBy("file").applyInArrow(_tree(folder), NODES)
 
 
 def damaged_records(spark: SparkSession, records: DataFrame, first: str, second: str) -> DataFrame:
-    """Records whose bytes differ between two replicas, and which replica is at fault.
+    """Records whose bytes aren't those that were written, and which of two replicas is at fault.
 
     Returns ``page_id, file, record, offset, length, damaged``: ``first``,
     ``second`` or ``both``, by the digest taken when the record was written.
-    Undamaged records have no row.
+    Equal damage, and a file that both lack, count as ``both``. Undamaged records
+    have no row, so an empty archive gives none. Repeated pages are records of their own.
     """
     work = Workspace(spark, "fixity")
-    trees = [work.store(hash_trees(records, folder)) for folder in (first, second)]
-    a, b = trees[0], trees[1].select("file", "level", "node", F.col("hash").alias("other"))
     key = ["file", "level", "node"]
-    top = a.agg(F.max("level")).first()[0] or 0
-    differ = lambda nodes: nodes.join(b, key).where("hash != other")
+    right = work.store(hash_trees(records))
+    one, two = (work.store(hash_trees(records, folder)).select(*key, F.col("hash").alias(name)) for folder, name in ((first, "one"), (second, "two")))
+    top = right.agg(F.max("level")).first()[0] or 0
+    differ = lambda nodes: nodes.join(one, key).join(two, key).where("hash != one or hash != two")
     open_nodes = None
     for level in range(top, -1, -1):
-        found = [differ(a.where((F.col("level") == level) & F.col("root")))]
+        found = [differ(right.where((F.col("level") == level) & F.col("root")))]
         if open_nodes is not None:
             parents = open_nodes.select("file", F.col("node").alias("parent"))
-            below = a.where((F.col("level") == level) & ~F.col("root")).withColumn("parent", F.floor(F.col("node") / BRANCHES).cast("int"))
+            below = right.where((F.col("level") == level) & ~F.col("root")).withColumn("parent", F.floor(F.col("node") / BRANCHES).cast("int"))
             found.append(differ(below.join(parents, ["file", "parent"], "left_semi").drop("parent")))
-        open_nodes = work.store(reduce(DataFrame.union, [f.select(*key, "hash", "other") for f in found]))
-    bad = open_nodes.select("file", F.col("node").alias("record"), "hash", "other")
-    fault = F.when(F.col("hash") == F.col("digest"), "second").when(F.col("other") == F.col("digest"), "first").otherwise("both")
+        open_nodes = work.store(reduce(DataFrame.union, [f.select(*key, "hash", "one", "two") for f in found]))
+    bad = open_nodes.select("file", F.col("node").alias("record"), "hash", "one", "two")
+    fault = F.when(F.col("one") == F.col("hash"), "second").when(F.col("two") == F.col("hash"), "first").otherwise("both")
     return records.join(bad, ["file", "record"]).select("page_id", "file", "record", "offset", "length", fault.alias("damaged"))

@@ -30,6 +30,12 @@ UNITS = (
     "day days week weeks month months year years dollar dollars euro euros cent cents percent degree degrees kmh mph"
 ).split()
 
+# "One" is left out: it mostly isn't a number.
+NUMBER_WORDS = (
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half twice"
+).split()
+
 _DIGIT = np.zeros(256, np.int64)
 _DIGIT[48:58] = 1
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
@@ -37,12 +43,29 @@ _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
-def _unit_values() -> np.ndarray:
-    data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
-    return core_hashes(data, np.r_[0, np.flatnonzero(data == 32) + 1])
+def _values(words: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    return np.sort(core_hashes(data, np.r_[0, np.flatnonzero(data == 32) + 1]))
+
+
+_UNIT_VALUES, _NUMBER_VALUES = _values(UNITS), _values(NUMBER_WORDS)
+
+
+def _titles(words: Words, lowered: Words) -> np.ndarray:
+    """Whether each word has a capital first letter, of any alphabet, and a small second one."""
 
+    def letter(text: Words, skip: np.ndarray | int) -> np.ndarray:
+        """The character after ``skip`` bytes of each word, as a number."""
+        place = text.start + skip
+        parts = [text.data[np.minimum(place + i, len(text.data) - 1)].astype(np.int64) for i in range(3)]
+        size = 1 + (parts[0] >= 0xC0) + (parts[0] >= 0xE0)
+        return sum(np.where(size > i, part, 0) << (16 - 8 * i) for i, part in enumerate(parts))
 
-_UNIT_VALUES = np.sort(_unit_values())
+    width = lambda found: 1 + (found >= 0xC0 << 16).astype(np.int64) + (found >= 0xE0 << 16)
+    first, first_small = letter(words, 0), letter(lowered, 0)
+    second, second_small = letter(words, width(first)), letter(lowered, width(first_small))
+    is_letter = ((second >= 97 << 16) & (second <= 122 << 16)) | (second >= 0xC3 << 16)
+    return (first != first_small) & (second == second_small) & is_letter & (words.end - words.start > width(first))
 
 
 def templates(words: Words, lowered: Words, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +77,7 @@ def templates(words: Words, lowered: Words, names: bool = True) -> tuple[np.ndar
     value = core_hashes(lowered.data, lowered.start)
     if not len(start):
         return value, value
-    number = np.add.reduceat(_DIGIT[data], start) > 0
+    number = (np.add.reduceat(_DIGIT[data], start) > 0) | np.isin(value, _NUMBER_VALUES)
     unit = np.isin(value, _UNIT_VALUES)
     unit[1:] &= number[:-1]
     unit[0] = False
@@ -62,11 +85,9 @@ def templates(words: Words, lowered: Words, names: bool = True) -> tuple[np.ndar
     opens = np.ones(len(start), bool)
     opens[1:] = _ENDS[data[words.end[:-1] - 1]] | (lines[start[1:]] != lines[start[:-1]])
     opens[words.first[:-1][words.first[:-1] < len(start)]] = True
-    first, second = data[start], data[np.minimum(start + 1, len(data) - 1)]
-    title = (first >= 65) & (first <= 90) & (second >= 97) & (words.end - start > 1)
     template = value.copy()
     if names:
-        template[title & ~opens] = NAME
+        template[_titles(words, lowered) & ~opens] = NAME
     template[unit] = UNIT
     template[number] = NUMBER
     return template, value

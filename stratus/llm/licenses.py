@@ -35,6 +35,9 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"{name}-{v}.0", f"Licensed under {name}v{v}.") for name, versions in (("GPL", "23"), ("LGPL", "23"), ("AGPL", "3")) for v in versions),
     ("MIT-0", "Released under the MIT No Attribution License."),
     *((f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1")),
     *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.0", "1.1")),
@@ -49,7 +52,18 @@ TITLES = {
     "GPL": ["GNU General Public License"],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License"],
     "AGPL": ["GNU Affero General Public License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "EPL": ["Eclipse Public License"],
+    "EUPL": ["European Union Public Licence"],
+    "BSL": ["Boost Software License"],
+    "CC0": ["CC0"],
 }
+NOTICES += [(name, TITLES[name][0]) for name in ("BSD-2-Clause", "BSD-3-Clause")]
+NOTICES.append(("CC0-1.0", "CC0 1.0 Universal"))
+for _family, _versions in {"MPL": ["1.1", "2.0"], "Apache": ["1.1", "2.0"], "EPL": ["1.0", "2.0"], "EUPL": ["1.1", "1.2"], "BSL": ["1.0"]}.items():
+    for _version in _versions:
+        NOTICES += [(f"{_family}-{_version}", f"{TITLES[_family][0]}{form}{_version}") for form in (" ", " v", ", version ")]
 for _family, _versions in {"GPL": ["1.0"], "LGPL": ["2.0", "2.1", "3.0"], "AGPL": ["3.0"]}.items():
     for _title in TITLES[_family]:
         NOTICES += [(f"{_family}-{v}", f"This work is licensed under the {_title}, version {v.removesuffix('.0')}.") for v in _versions]
@@ -162,10 +176,10 @@ def _notices_of(words: np.ndarray, index: NoticeIndex) -> list[tuple[int, float,
         count, first, last = aligned(index.words[number], words, start)
         coverage = count / len(index.words[number])
         if coverage >= LEAST_COVERAGE:
-            found.append((name[0], coverage, count, -number, first, max(last, name[1])))
+            found.append((name[0], count, coverage, -number, first, max(last, name[1])))
     kept: list[tuple[int, float, int, int]] = []
     taken: set[int] = set()
-    for _, coverage, _, number, first, last in sorted(found, reverse=True):
+    for _, _, coverage, number, first, last in sorted(found, reverse=True):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
             kept.append((-number, coverage, first, last))

@@ -144,6 +144,18 @@ def test_changed_values_may_repeat(spark):
     assert sorted((r.doc_id, r.coverage, r.changed) for r in found) == [(0, 1, True), (1, 1, True)]
 
 
+def test_names_of_any_alphabet_and_number_words_may_change(spark):
+    questions = [
+        "In the market of the old town Élodie sold Émile a basket of pears while the friend of Óscar waited",
+        "A baker packs twelve rolls in each of the bags and sells them before noon, how many rolls are in forty bags?",
+    ]
+    texts = [questions[0].replace("Élodie", "Zoé").replace("Émile", "Łukasz").replace("Óscar", "Дарья"),
+             questions[1].replace("twelve", "thirty").replace("forty", "16"), questions[0].replace("basket", "crate").replace("town", "city").replace("friend", "aunt")]
+    documents = spark.createDataFrame([*enumerate(texts)], TEXT)
+    found = leaked(spark, documents, spark.createDataFrame([*enumerate(questions)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, True), (1, 1, True)]
+
+
 def test_questions_without_a_usable_window(spark):
     questions = ["What is the capital of France?", "Who is Tom?", "Add 1 2 3 4 5 6 7 8 and 9", "", None]
     texts = ["He asked: what is the capital of France? Paris.", "Then what is the capital of Spain?", "So who is Tom? Nobody knows.", "So who is Ann?",
@@ -164,6 +176,15 @@ def test_licences_with_similar_names(spark):
         "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
         "Licensed under the Apache License 2.0": "Apache-2.0",
         "Licensed under CC BY-ND 3.0.": "CC-BY-ND-3.0",
+        "See the BSD 3-Clause License for more.": "BSD-3-Clause",
+        "Mozilla Public License 2.0": "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "It is licensed under GPLv3.": "GPL-3.0",
+        "under the Eclipse Public License v2.0": "EPL-2.0",
+        "Boost Software License, Version 1.0": "BSL-1.0",
+        "European Union Public Licence 1.2": "EUPL-1.2",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3": "GPL",
     }
     found = licenses.license_notices(spark.createDataFrame([*enumerate(texts)], TEXT)).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [*enumerate(texts.values())]

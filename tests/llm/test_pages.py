@@ -1,7 +1,10 @@
 """Verdicts on pages, and damage found in archive replicas."""
 
+import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from stratus.llm import archive, urls
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
@@ -35,11 +38,17 @@ def test_audit_names_the_damaged_records(spark):
     shutil.copytree(*local)
     assert archive.damaged_records(spark, records, folder, copy).count() == 0
     hurt = records.where("page_id in (7, 250)").collect()
-    for record, side in zip(hurt, local, strict=True):
+    alike = records.where("page_id = 100").first()
+    for record, side in [*zip(hurt, local, strict=True), *((alike, side) for side in local)]:
         with open(f"{side}/{record.file}", "r+b") as file:
             file.seek(record.offset + 5)
             byte = file.read(1)
             file.seek(record.offset + 5)
             file.write(bytes([byte[0] ^ 1]))
     found = {(r.page_id, r.damaged) for r in archive.damaged_records(spark, records, folder, copy).collect()}
-    assert found == {(hurt[0].page_id, "first"), (hurt[1].page_id, "second")}
+    assert found == {(hurt[0].page_id, "first"), (hurt[1].page_id, "second"), (100, "both")}
+    for side in local:
+        os.rename(f"{side}/{alike.file}", f"{side}/{alike.file}.lost")
+    lost = {r.page_id for r in archive.damaged_records(spark, records, folder, copy).collect() if r.damaged == "both"}
+    assert lost == {r.page_id for r in records.where(F.col("file") == alike.file).collect()}
+    assert archive.damaged_records(spark, records.limit(0), folder, copy).isEmpty()
