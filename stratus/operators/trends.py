@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus.functions.jsonfields import json_kind, parse_object
 from stratus.functions.timefmt import micros_between
 from stratus.operators.ingest import classified, distinct_requests
+from stratus.runtime import work_root
 from stratus.schemas import OBSERVATION_COLUMNS
 
 
@@ -39,20 +40,39 @@ def reading_gaps(responses: DataFrame, max_gap: str = "1 day") -> DataFrame:
     """Times longer than ``max_gap`` between two usable readings of a city, and its failed requests meanwhile.
 
     Requests of the same city and time are summed first; a running count of
-    failures then gives those between two readings without pairing rows.
+    failures then gives those between two readings without pairing rows. No task
+    has more than a day of a city: gaps that reach over midnight come from one
+    summary row per city and day.
     """
-    ok = F.col("outcome") == "ok"
+    work_root(responses.sparkSession)
+    ok, at = F.col("outcome") == "ok", F.col("requested_at")
     times = classified(responses).groupBy("city", "requested_at").agg(F.max(ok).alias("ok"), F.count_if(~ok).alias("failed"))
-    order = Window.partitionBy("city").orderBy("requested_at")
-    times = times.withColumn("until", F.sum("failed").over(order)).filter("ok")
-    gaps = times.select(
+    within = Window.partitionBy("city", "day").orderBy("requested_at")
+    times = times.withColumn("day", F.to_date("requested_at")).withColumn("until", F.sum("failed").over(within)).checkpoint()
+    inner = times.filter("ok").select(
         "city",
-        F.lag("requested_at").over(order).alias("gap_start"),
-        F.col("requested_at").alias("gap_end"),
-        (F.col("until") - F.col("failed") - F.lag("until").over(order)).alias("failed_requests"),
+        F.lag("requested_at").over(within).alias("gap_start"),
+        at.alias("gap_end"),
+        (F.col("until") - F.col("failed") - F.lag("until").over(within)).alias("failed_requests"),
+    )
+
+    days = times.groupBy("city", "day").agg(
+        F.sum("failed").alias("failed"),
+        F.min(F.when(F.col("ok"), at)).alias("first"),
+        F.max(F.when(F.col("ok"), at)).alias("last"),
+        F.min(F.when(F.col("ok"), F.col("until") - F.col("failed"))).alias("until_first"),
+        F.max(F.when(F.col("ok"), F.col("until"))).alias("until_last"),
+    )
+    order = Window.partitionBy("city").orderBy("day")
+    days = days.withColumn("earlier", F.sum("failed").over(order) - F.col("failed")).filter("first is not null")
+    outer = days.select(
+        "city",
+        F.lag("last").over(order).alias("gap_start"),
+        F.col("first").alias("gap_end"),
+        (F.col("earlier") + F.col("until_first") - F.lag(F.col("earlier") + F.col("until_last")).over(order)).alias("failed_requests"),
     )
     length = F.col("gap_end") - F.col("gap_start")
-    gaps = gaps.filter(length > F.expr(f"INTERVAL {max_gap}"))
+    gaps = inner.unionByName(outer).filter(length > F.expr(f"INTERVAL {max_gap}"))
     return gaps.select("city", "gap_start", "gap_end", (micros_between(F.col("gap_start"), F.col("gap_end")) / 1e6).alias("gap_s"), "failed_requests")
 
 
