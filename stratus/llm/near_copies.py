@@ -10,8 +10,9 @@ share no parity cannot be similar, and the others meet by an equality join.
 Sets are compared within size bands, each with a ``k`` of its own. Groups that
 share a parity are settled in two steps: every member is first checked against
 the group's most central one; only other members that are still in different
-components are then compared with each other, by the Hamming distance of small
-bit sketches, and what that distance can't rule out is checked on the sets.
+components are then compared with each other. Both steps compare small bit
+sketches, and only pairs that their Hamming distance can't rule out are checked
+on the sets, which are taken from the texts again and never all stored.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def _set_parities(size: int, num: int, den: int):
             for _, s in _sets(batch, size):
                 if len(s) and (key := _set_key(s)) not in seen:
                     seen.add(key)
-                    found = parities(s, num, den)
+                    # 48 bits tell parities apart and shuffle a sixth less; equal ones are only candidates.
+                    found = parities(s, num, den) >> np.uint64(16)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found.view(np.int64)), pa.array(np.full(len(found), key))], ["parity", "set_key"]
                     )
@@ -110,8 +112,8 @@ def _set_parities(size: int, num: int, den: int):
 def _wanted_sets(size: int, wanted):
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(may_hold(wanted.value, ids.astype(np.int64).view(np.uint64))))
+            hashes = batch.column("hash").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(may_hold(wanted.value, hashes.view(np.uint64))))
             found = [s.view(np.int64) for _, s in _sets(batch, size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"]
@@ -120,8 +122,24 @@ def _wanted_sets(size: int, wanted):
     return run
 
 
-def _similar(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+SETS = "node long, shingles array<long>"
+
+
+def _asked_sets(texts: DataFrame, nodes: DataFrame, words: int, then=iter, schema: str = SETS) -> DataFrame:
+    """``node, shingles`` of the texts that ``nodes`` names, or what ``then`` makes of them. A few others may come along.
+
+    Ids are hashed for the filter, as row numbers of different partitions have equal low bits.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(nodes.select(F.xxhash64("node").alias("hash")), "hash"))
+    hashed = texts.where("doc_id is not null").withColumn("hash", F.xxhash64("doc_id"))
+    taken = _wanted_sets(words, wanted)
+    return hashed.mapInArrow(lambda batches: then(taken(batches)), schema)
+
+
+def _similar(work: Workspace, texts: DataFrame, pairs: DataFrame, words: int, num: int, den: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = work.store(_asked_sets(texts, nodes, words))
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -138,7 +156,7 @@ def _sketches(num: int, den: int):
             for node, s in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
                 s = s.values.to_numpy().view(np.uint64)
                 # A larger partner may need the next width: a set close to the limit has both.
-                for bits in {64 << max(0, (most // 12).bit_length()) for most in (len(s), len(s) * den // num)}:
+                for bits in {64 << (most // 48).bit_length() for most in (len(s), len(s) * den // num)}:
                     flips = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                     rows.append((node, len(s), bits, np.packbits(flips.astype(np.uint8)).tobytes()))
             columns = zip(*rows, strict=True) if rows else [()] * 4
@@ -148,6 +166,26 @@ def _sketches(num: int, den: int):
     return run
 
 
+def _may_be_similar(sketches: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs ``a, b`` that sizes and sketches can't rule out."""
+
+    def run(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("size_a", "size_b", "of_a", "of_b")), strict=True)
+            apart = [
+                (den + num) * int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum(dtype=np.int64))
+                <= (den - num) * (m + n)
+                for m, n, x, y in rows
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(apart, pa.bool_()))
+
+    a = sketches.select(F.col("node").alias("a"), "width", F.col("size").alias("size_a"), F.col("sketch").alias("of_a"))
+    b = sketches.select(F.col("node").alias("b"), "width", F.col("size").alias("size_b"), F.col("sketch").alias("of_b"))
+    both = pairs.join(b, "b").join(a, ["a", "width"])
+    both = both.where((F.col("size_a") * den >= F.col("size_b") * num) & (F.col("size_b") * den >= F.col("size_a") * num))
+    return both.select("a", "b", "size_a", "size_b", "of_a", "of_b").mapInArrow(run, "a long, b long").distinct()
+
+
 def _close_pairs(num: int, den: int):
     """Pairs of a block pair that lie in different components and that their sketches can't tell apart."""
 
@@ -177,13 +215,12 @@ def _distinct_groups(shared: DataFrame) -> DataFrame:
     return shared.select("parity", "node").join(groups.select("parity", "members"), "parity")
 
 
-def _unsettled(work: Workspace, shared: DataFrame, sets: DataFrame, linked: DataFrame, num: int, den: int) -> DataFrame:
+def _unsettled(work: Workspace, shared: DataFrame, sketches: DataFrame, linked: DataFrame, num: int, den: int) -> DataFrame:
     """Candidate pairs between different components of the groups that share a parity."""
     named = shared.join(components(work, linked), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = work.store(named)
     mixed_groups = named.groupBy("parity").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_rows = named.join(mixed_groups.where("x != y").drop("x", "y"), "parity")
-    sketches = work.store(sets.mapInArrow(_sketches(num, den), "node long, size long, width long, sketch binary"))
     rows = open_rows.join(sketches, "node")
     # A group of several blocks meets itself block by block: block i goes to every pair of blocks that has i.
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
@@ -227,12 +264,12 @@ def near_copy_groups(
     stars = others.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
     stars = work.store(stars.distinct())
 
-    wanted = spark.sparkContext.broadcast(bit_filter(weight, "node"))
-    sets = texts.where("doc_id is not null").mapInArrow(_wanted_sets(words, wanted), "node long, shingles array<long>")
-    sets = work.store(sets.join(weight.select("node"), "node", "left_semi"))
-    linked = work.store(_similar(sets, stars, num, den))
-    rest = _unsettled(work, _distinct_groups(others), sets, linked, num, den)
-    links = linked.union(_similar(sets, work.store(rest), num, den))
+    kinds = "node long, size long, width long, sketch binary"
+    sketches = work.store(_asked_sets(texts, weight, words, _sketches(num, den), kinds))
+    stars = work.store(_may_be_similar(sketches, stars, num, den))
+    linked = work.store(_similar(work, texts, stars, words, num, den))
+    rest = work.store(_unsettled(work, _distinct_groups(others), sketches, linked, num, den))
+    links = linked.union(_similar(work, texts, rest, words, num, den))
     named = work.store(components(work, links))
 
     # Only sets with copies or links need a name other than their own document's.
@@ -256,4 +293,13 @@ def without_near_copies(spark: SparkSession, documents: DataFrame, words: int =
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
     copies = work.store(groups.select("row").join(kept, "row", "left_anti"))
-    return rows.join(copies, "row", "left_anti").select("document.*")
+    # Most documents are none of the copies: the filter spares them the shuffle of the join.
+    wanted = spark.sparkContext.broadcast(bit_filter(copies.select(F.xxhash64("row").alias("hash")), "hash"))
+
+    @F.arrow_udf("boolean")
+    def asked(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    rows = rows.withColumn("asked", asked(F.xxhash64("row")))
+    kept = rows.where("asked").join(copies, "row", "left_anti")
+    return rows.where("not asked").unionByName(kept).select("document.*")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from stratus.llm.near_copies import near_copy_groups, without_near_copies
+from stratus.llm.near_copies import _asked_sets, near_copy_groups, without_near_copies
 
 SCHEMA = "doc_id long, text string, set_key string, parity int"
 
@@ -69,3 +69,10 @@ def test_one_row_of_a_group_stays_whatever_the_ids(spark):
     rows = [(5, first), (5, first), (None, first), (None, second), (None, second + " more"), (7, third), (7, "other text of a few words")]
     kept = without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(kept) == 4 and {(r.doc_id, r.text[:2]) for r in kept} == {(5, "a0"), (None, "b0"), (7, "c0"), (7, "ot")}
+
+
+def test_only_asked_sets_are_taken_whatever_the_partition(spark):
+    ids = [(part << 33) + row for part in range(20) for row in range(10)]  # as Spark numbers rows
+    texts = spark.createDataFrame([(i, f"text of row {i}") for i in ids], "doc_id long, text string")
+    asked = spark.createDataFrame([(i,) for i in ids[:10]], "node long")
+    assert sorted(r.node for r in _asked_sets(texts, asked, 5).collect()) == ids[:10]
