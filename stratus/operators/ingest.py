@@ -239,10 +239,12 @@ def accepted(responses: DataFrame) -> DataFrame:
     return accepted_rows(validated(responses))
 
 
-def assign_ids(accepted_rows: DataFrame, start: int = 1, materialize_input: bool = True) -> DataFrame:
+def assign_ids(
+    accepted_rows: DataFrame, start: int = 1, materialize_input: bool = True, partitions: int | None = None
+) -> DataFrame:
     """Consecutive ids from ``start`` by ``requested_at`` then ``request_id``."""
     return consecutive_ids(
-        accepted_rows, ["requested_at", "request_id"], start=start, materialize_input=materialize_input
+        accepted_rows, ["requested_at", "request_id"], start=start, partitions=partitions, materialize_input=materialize_input
     )
 
 

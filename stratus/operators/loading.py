@@ -107,13 +107,18 @@ def not_stored(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.filter(traced).join(traces, "trace_id", "left_anti").unionByName(fresh.filter(~traced))
 
 
+# Rows of a batch that go into one file: later loads open every file of the table.
+ROWS_PER_FILE = 200_000
+
+
 def _write_numbered(
     spark: SparkSession, fresh: DataFrame, target: str, batch_id: int, start: int | None = None, above: int = 0
 ) -> DataFrame:
     """Give accepted requests their ids, write them as one batch and return its rows."""
     if rows := fresh.count():
         first = reserve_ids(spark, target, batch_id, rows, start, above)
-        write_batch(typed(ingest.assign_ids(fresh, first, materialize_input=False), STORED_SCHEMA), target, batch_id)
+        numbered = ingest.assign_ids(fresh, first, materialize_input=False, partitions=-(-rows // ROWS_PER_FILE))
+        write_batch(typed(numbered, STORED_SCHEMA), target, batch_id)
     else:
         write_batch(spark.createDataFrame([], STORED_SCHEMA), target, batch_id)
     written = read_batches(spark, target, OBSERVATION_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.jsonfields import lenient_field, parse_object
 from stratus.operators import loading, replication
+from stratus.plans.ingest import split_by_month
 from stratus.sources.sinks import read_batches, write_batch
 from tests.rows import observation
 
@@ -120,3 +121,19 @@ def test_merging_again_inserts_nothing(spark, tables_small, tmp_path):
     assert before and loading.merge_new_observations(spark, responses, target, 2).count() == 0
     stored = spark.read.parquet(target).select("id", "trace_id")
     assert sorted(stored.collect()) == before
+
+
+def test_a_small_batch_is_one_file(spark, tables_small, tmp_path):
+    """Every later load opens all files of the table, so a batch has no more than its rows need."""
+    responses = spark.read.parquet(f"{tables_small}/api_responses.parquet")
+    loading.ingest_responses(spark, responses, str(tmp_path / "obs"), str(tmp_path / "bad"), 1)
+    assert len(list((tmp_path / "obs" / "batch_id=1").glob("*.parquet"))) == 1
+
+
+def test_a_month_is_read_alone_and_in_pieces(spark, tables_small, tmp_path):
+    responses = spark.read.parquet(f"{tables_small}/api_responses.parquet")
+    months = split_by_month(spark, responses, str(tmp_path / "landed"))
+    found = [m.agg(F.min("landed_at"), F.max("landed_at"), F.count("*")).first() for m in months]
+    assert all((low.year, low.month) == (high.year, high.month) for low, high, _ in found)
+    assert found == sorted(found) and sum(n for *_, n in found) == responses.count()
+    assert months[0].select(F.input_file_name()).distinct().count() > 1
